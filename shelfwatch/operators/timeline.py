@@ -34,7 +34,12 @@ def keyed(df: DataFrame) -> DataFrame:
 def stock_curves(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Attached stock curves with their clean knots: one row per curve and location-week."""
     return keyed(attach_inventory_curves(menu, curves)).select(
-        *KEY, "inventory_curve_id", "product", "x", A.clean_knots("x", "y").alias("knots")
+        *KEY,
+        "inventory_curve_id",
+        "product",
+        "consumption_profile_curve_id",
+        "x",
+        A.clean_knots("x", "y").alias("knots"),
     )
 
 
@@ -126,6 +131,25 @@ def timeline(
     )
 
 
+def with_cumulative_demand(tl: DataFrame) -> DataFrame:
+    """Adds ``cum``, demand over all minutes before the interval, and ``cum_to``, through its end."""
+    ordered = Window.partitionBy(*KEY).orderBy("x")
+    through = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tl.withColumn("cum_to", F.sum("demand").over(through)).withColumn(
+        "cum", F.coalesce(F.lag("cum_to").over(ordered), F.lit(0.0))
+    )
+
+
+def demand_clock(tl: DataFrame) -> DataFrame:
+    """(location, week_start, x, cum): demand before minute x at each interval start and at the week's end."""
+    cumulative = with_cumulative_demand(tl)
+    starts = cumulative.select(*KEY, "x", "cum")
+    ends = cumulative.where(F.col("x_to") == WEEK_MINUTES).select(
+        *KEY, F.col("x_to").alias("x"), F.col("cum_to").alias("cum")
+    )
+    return starts.unionByName(ends)
+
+
 def interval_demand(tl: DataFrame, start: str, end: str) -> F.Column:
     """Demand over minutes [start, end) of a timeline row that contains them."""
     n = F.col(end) - F.col(start)
