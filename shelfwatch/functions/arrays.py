@@ -36,13 +36,12 @@ def repeated_minutes(col: str = "x") -> Column:
     return _sql(f"size({col}) - size(array_distinct({col}))")
 
 
-def values_repeated(sorted_col: str) -> Column:
-    """Number of distinct values occurring more than once in an already sorted array."""
-    s = sorted_col
+def values_repeated(col: str = "x") -> Column:
+    """Number of distinct values occurring more than once: one pass over the sorted array."""
     return _sql(
-        f"aggregate(sequence(1, greatest(size({s}) - 1, 1)), 0, (acc, i) -> "
-        f"acc + IF(i < size({s}) AND get({s}, i) = get({s}, i - 1) "
-        f"AND (i = 1 OR get({s}, i - 1) <> get({s}, i - 2)), 1, 0))"
+        f"aggregate(sort_array({col}), named_struct('p', CAST(NULL AS INT), 'c', false, 'n', 0), "
+        "(acc, v) -> IF(v = acc.p, named_struct('p', v, 'c', true, 'n', acc.n + IF(acc.c, 0, 1)), "
+        "named_struct('p', v, 'c', false, 'n', acc.n)), acc -> acc.n)"
     )
 
 
@@ -81,7 +80,7 @@ def clean_knots(x: str = "x", y: str = "y") -> Column:
     with them, as it has no value.
     """
     return _sql(
-        f"array_sort(filter(arrays_zip({x}, {y}), "
+        f"sort_array(filter(arrays_zip({x}, {y}), "
         f"k -> k.{x} IS NOT NULL AND k.{y} IS NOT NULL AND NOT isnan(k.{y})))"
     )
 

@@ -59,7 +59,7 @@ def inventory_breakpoint_grid(stock: DataFrame) -> DataFrame:
         stock.select(*KEY, F.explode("x").alias("b"))
         .where(F.col("b").isNotNull())
         .groupBy(*KEY)
-        .agg(F.array_sort(F.collect_set("b")).alias("bps"))
+        .agg(F.sort_array(F.collect_set("b")).alias("bps"))
     )
     levels = F.expr(
         "transform(bps, b -> named_struct('x', b, 'y', try_element_at(filter(knots, k -> k.x <= b), -1).y))"

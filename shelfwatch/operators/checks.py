@@ -210,8 +210,7 @@ def check_key_cardinality(menu: DataFrame, curves: DataFrame) -> DataFrame:
     )
     minutes = (
         curves.where(F.col("x").isNotNull())
-        .select("curve_id", F.array_sort("x").alias("sorted_x"))
-        .select("curve_id", A.values_repeated("sorted_x").cast("bigint").alias("n"))
+        .select("curve_id", A.values_repeated("x").cast("bigint").alias("n"))
         .where(F.col("n") >= 1)
         .select(F.lit("repeated_minute").alias("check"), F.col("curve_id").alias("id"),
                 null_str.alias("location"), null_date.alias("week_start"), "n")

@@ -97,8 +97,16 @@ def timeline(
     )
     if extra_points is not None:
         events = events.unionByName(extra_points.select(*KEY, "x"), allowMissingColumns=True)
+    # Scalar maxima keep this a hash aggregate; a valid key has at most one
+    # demand knot per minute, so the three maxima come from the same knot.
     per_minute = events.groupBy(*KEY, "x").agg(
-        F.sum("d").alias("d"), F.max("seg").alias("seg")
+        F.sum("d").alias("d"),
+        F.max("seg.x0").alias("x0"),
+        F.max("seg.y0").alias("y0"),
+        F.max("seg.m").alias("m"),
+    ).withColumn(
+        "seg",
+        F.when(F.col("x0").isNotNull(), F.struct("x0", "y0", "m")),
     )
     ordered = Window.partitionBy(*KEY).orderBy("x")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,6 +7,8 @@ week's minutes of availability times demand, not clamped and not normalised.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from shelfwatch.schemas import KEY, QUARANTINE, SCORES
 from shelfwatch.session import run_folder
 from shelfwatch.sources import tables
 
+_log = logging.getLogger(__name__)
+
 
 def demand_keys(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """Location-weeks that have at least one attached demand curve."""
@@ -131,9 +135,21 @@ def run_strict_score_job(spark: SparkSession, menu: DataFrame, curves: DataFrame
     return run_score_job(spark, menu, curves, out_dir)
 
 
-def score_job_strict(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Strict scoring job over the tables of ``tables_dir``."""
+def score_job_strict(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, raise_on_invalid: bool = False
+) -> DataFrame:
+    """Strict scoring job over the tables of ``tables_dir``.
+
+    When a check fails nothing is written; the error is raised with
+    ``raise_on_invalid``, otherwise logged, and the result has no rows.
+    """
     out_dir = out_dir or run_folder(spark, "score_job_strict")
-    return run_strict_score_job(
-        spark, tables.menu_days(spark, tables_dir), tables.curves(spark, tables_dir), out_dir
-    )
+    try:
+        return run_strict_score_job(
+            spark, tables.menu_days(spark, tables_dir), tables.curves(spark, tables_dir), out_dir
+        )
+    except InvalidInputError as error:
+        if raise_on_invalid:
+            raise
+        _log.error("%s", error)
+        return spark.createDataFrame([], SCORES)
