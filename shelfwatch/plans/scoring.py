@@ -42,13 +42,29 @@ class Scoring:
     reports) share one plan for attaching curves and validating keys.
     """
 
-    def __init__(self, menu: DataFrame, curves: DataFrame, quarantine: DataFrame | None = None):
+    def __init__(
+        self,
+        menu: DataFrame,
+        curves: DataFrame,
+        quarantine: DataFrame | None = None,
+        only: DataFrame | None = None,
+    ):
+        """``only`` (location, week_start) limits the run to those location-weeks.
+
+        The checks still see the whole input, since some of them (a shared
+        profile, a reused stock curve id) span location-weeks.
+        """
         self.menu = menu
         self.curves = curves
         self.quarantine = quarantine if quarantine is not None else checks.quarantine_report(menu, curves)
         self.keys = scored_keys(menu, curves, self.quarantine)
         self.stock = TL.stock_curves(menu, curves)
         self.demand = TL.demand_curves(menu, curves)
+        if only is not None:
+            only = only.select(*KEY)
+            self.keys = self.keys.join(only, KEY, "left_semi")
+            self.stock = self.stock.join(only, KEY, "left_semi")
+            self.demand = self.demand.join(only, KEY, "left_semi")
 
     def timeline(self, extra_points: DataFrame | None = None, all_breakpoints: bool = False) -> DataFrame:
         return TL.timeline(self.stock, self.demand, self.keys, extra_points, all_breakpoints)
@@ -65,9 +81,11 @@ class Scoring:
         return self.demand.join(self.keys, KEY, "left_semi")
 
 
-def location_week_scores(menu: DataFrame, curves: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
-    """(location, week_start, qos) for every scored location-week."""
-    return Scoring(menu, curves, quarantine).scores()
+def location_week_scores(
+    menu: DataFrame, curves: DataFrame, quarantine: DataFrame | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """(location, week_start, qos) for every scored location-week (of ``only``, if given)."""
+    return Scoring(menu, curves, quarantine, only).scores()
 
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
@@ -75,10 +93,12 @@ def write_quarantine(quarantine: DataFrame, path: str) -> None:
 
 
 def write_scores(scores: DataFrame, path: str) -> None:
-    """Replace the result table at ``path``, partitioned by week for pruned lookups."""
-    scores.select(*SCORES.fieldNames()).repartition("week_start").write.mode("overwrite").partitionBy(
-        "week_start"
-    ).parquet(path)
+    """Replace the result table at ``path``, partitioned by week for pruned lookups.
+
+    Scores arrive hash-partitioned by location-week, so every task writes a
+    slice of each week and no single task holds a whole week.
+    """
+    scores.select(*SCORES.fieldNames()).write.mode("overwrite").partitionBy("week_start").parquet(path)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
