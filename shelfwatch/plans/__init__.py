@@ -1,0 +1,13 @@
+"""Queries and jobs: functions of a Spark session and the folder of the tables."""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(__file__)
+
+
+def reference_sql(name: str) -> str:
+    """Text of ``<name>.sql`` beside these modules: DuckDB SQL stating what a query returns."""
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as handle:
+        return handle.read()
