@@ -50,31 +50,42 @@ def demand_curves(menu: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
-def products_per_key(stock: DataFrame) -> DataFrame:
-    """Distinct non-null products of each location-week's stock curves."""
-    return stock.groupBy(*KEY).agg(F.count_distinct("product").alias("products"))
+def products_per_key(stock: DataFrame, key: list[str] | None = None, weight: str | None = None) -> DataFrame:
+    """Distinct non-null products of each location-week's stock curves (their total weight, if weighted)."""
+    key = key or KEY
+    if weight is None:
+        return stock.groupBy(*key).agg(F.count_distinct("product").alias("products"))
+    distinct = stock.where(F.col("product").isNotNull()).select(*key, "product", weight).distinct()
+    return distinct.groupBy(*key).agg(F.sum(weight).cast("double").alias("products"))
 
 
-def stock_events(stock: DataFrame, all_breakpoints: bool = False) -> DataFrame:
-    """(location, week_start, x, d): +1 / -1 where a curve enters / leaves stock.
+def stock_events(
+    stock: DataFrame, all_breakpoints: bool = False, key: list[str] | None = None, weight: str | None = None
+) -> DataFrame:
+    """(location, week_start, x, d): +1 / -1 where a curve enters / leaves stock (times ``weight``).
 
     With ``all_breakpoints`` every raw knot minute is also emitted with d = 0,
     so the timeline has a row at each stock breakpoint, missing values included.
     """
-    events = stock.select(*KEY, F.inline(A.stock_transitions("knots")))
+    key = key or KEY
+    cols = [*key, weight] if weight else key
+    events = stock.select(*cols, F.inline(A.stock_transitions("knots")))
+    if weight:
+        events = events.select(*key, "x", (F.col("d") * F.col(weight)).alias("d"))
     if all_breakpoints:
-        points = stock.select(*KEY, F.explode(F.array_distinct("x")).alias("x")).where(
+        points = stock.select(*key, F.explode(F.array_distinct("x")).alias("x")).where(
             F.col("x").isNotNull()
         )
-        events = events.unionByName(points.withColumn("d", F.lit(0)))
+        events = events.unionByName(points.withColumn("d", F.lit(0)), allowMissingColumns=True)
     return events
 
 
-def demand_events(demand: DataFrame) -> DataFrame:
+def demand_events(demand: DataFrame, key: list[str] | None = None) -> DataFrame:
     """(location, week_start, x, seg): the linear demand piece starting at each knot."""
+    key = key or KEY
     return demand.select(
-        *KEY, F.explode(A.demand_segments("knots")).alias("seg")
-    ).select(*KEY, F.col("seg.x0").alias("x"), "seg")
+        *key, F.explode(A.demand_segments("knots")).alias("seg")
+    ).select(*key, F.col("seg.x0").alias("x"), "seg")
 
 
 def timeline(
@@ -83,6 +94,8 @@ def timeline(
     keys: DataFrame,
     extra_points: DataFrame | None = None,
     all_breakpoints: bool = False,
+    key: list[str] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Intervals of constant availability and linear demand for every key in ``keys``.
 
@@ -91,15 +104,19 @@ def timeline(
     demand at minute x and ``m`` its slope; ``demand`` is the sum over the
     interval's minutes.  ``extra_points`` (location, week_start, x) adds
     interval boundaries, for example at day starts.
+
+    ``key`` extends the location-week with further columns present in
+    ``stock``, ``demand`` and ``keys`` (for example a product category), and
+    ``weight`` names a stock column by which each curve counts instead of 1.
     """
-    events = stock_events(stock, all_breakpoints).unionByName(
-        demand_events(demand), allowMissingColumns=True
-    )
+    key = key or KEY
+    stock_ev = stock_events(stock, all_breakpoints, key, weight)
+    events = stock_ev.unionByName(demand_events(demand, key), allowMissingColumns=True)
     if extra_points is not None:
-        events = events.unionByName(extra_points.select(*KEY, "x"), allowMissingColumns=True)
+        events = events.unionByName(extra_points.select(*key, "x"), allowMissingColumns=True)
     # Scalar maxima keep this a hash aggregate; a valid key has at most one
     # demand knot per minute, so the three maxima come from the same knot.
-    per_minute = events.groupBy(*KEY, "x").agg(
+    per_minute = events.groupBy(*key, "x").agg(
         F.sum("d").alias("d"),
         F.max("seg.x0").alias("x0"),
         F.max("seg.y0").alias("y0"),
@@ -108,23 +125,24 @@ def timeline(
         "seg",
         F.when(F.col("x0").isNotNull(), F.struct("x0", "y0", "m")),
     )
-    ordered = Window.partitionBy(*KEY).orderBy("x")
+    ordered = Window.partitionBy(*key).orderBy("x")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_stock = F.coalesce(F.sum("d").over(running), F.lit(0))
     steps = per_minute.select(
-        *KEY,
+        *key,
         "x",
         F.lead("x", 1, WEEK_MINUTES).over(ordered).alias("x_to"),
-        F.coalesce(F.sum("d").over(running), F.lit(0)).cast("bigint").alias("in_stock"),
+        (in_stock.cast("double") if weight else in_stock.cast("bigint")).alias("in_stock"),
         F.last("seg", ignorenulls=True).over(running).alias("seg"),
     ).where(F.col("seg").isNotNull() & (F.col("x") >= 0) & (F.col("x") < WEEK_MINUTES))
-    counted = products_per_key(stock)
+    counted = products_per_key(stock, key, weight)
     n = F.col("x_to") - F.col("x")
     c = F.col("seg.y0") + F.col("seg.m") * (F.col("x") - F.col("seg.x0"))
     return (
-        steps.join(keys.select(*KEY), KEY)
-        .join(counted, KEY, "left")
+        steps.join(keys.select(*key), key)
+        .join(counted, key, "left")
         .select(
-            *KEY,
+            *key,
             "x",
             "x_to",
             "in_stock",
@@ -165,11 +183,12 @@ def interval_demand(tl: DataFrame, start: str, end: str) -> F.Column:
     return A.segment_sum(n, c, F.col("m"))
 
 
-def score(tl: DataFrame, keys: DataFrame) -> DataFrame:
+def score(tl: DataFrame, keys: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Demand-weighted availability per key; 0.0 where no product is in the timeline."""
-    sums = tl.groupBy(*KEY).agg(
+    key = key or KEY
+    sums = tl.groupBy(*key).agg(
         F.sum(F.coalesce(F.col("ratio"), F.lit(0.0)) * F.col("demand")).alias("qos")
     )
-    return keys.select(*KEY).join(sums, KEY, "left").select(
-        *KEY, F.coalesce(F.col("qos"), F.lit(0.0)).alias("qos")
+    return keys.select(*key).join(sums, key, "left").select(
+        *key, F.coalesce(F.col("qos"), F.lit(0.0)).alias("qos")
     )
