@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions import lists as L
@@ -69,18 +69,15 @@ def decode_form(feed: DataFrame, form: str) -> DataFrame:
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The current version per curve id: its latest load, unless that load holds differing versions.
 
-    Exact repeats are removed first, so each window partition holds only the
-    distinct versions of one curve id.
+    Built from aggregates (latest load per id, versions per latest load), which
+    combine partially before any shuffle, so an id delivered very many times
+    is never gathered into one task.
     """
     distinct = versions.select(*VERSION_COLUMNS).distinct()
-    per_id = Window.partitionBy("curve_id")
-    per_load = Window.partitionBy("curve_id", "loaded_at")
-    return (
-        distinct.withColumn("latest", F.max("loaded_at").over(per_id))
-        .withColumn("variants", F.count(F.lit(1)).over(per_load))
-        .where((F.col("loaded_at") == F.col("latest")) & (F.col("variants") == 1))
-        .select(*VERSION_COLUMNS)
-    )
+    latest = distinct.groupBy("curve_id").agg(F.max("loaded_at").alias("loaded_at"))
+    at_latest = distinct.join(latest, ["curve_id", "loaded_at"], "left_semi")
+    single = at_latest.groupBy("curve_id").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") == 1)
+    return at_latest.join(single.select("curve_id"), "curve_id", "left_semi").select(*VERSION_COLUMNS)
 
 
 def merge_versions(curves: DataFrame, latest: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ the same state as processing it at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,29 +30,36 @@ STATE_SCHEMA = (
     "week_start date, x array<int>, y array<double>"
 )
 _CONTENT = ["curve_type", "week_start", "x", "y"]
+STATE_COLUMNS = ["curve_id", "loaded_at", "conflict", *_CONTENT]
 
 
 def combine_states(*states: DataFrame) -> DataFrame:
-    """One state row per curve id from several: latest load wins, differing ties conflict."""
+    """One state row per curve id from several: latest load wins, differing ties conflict.
+
+    Aggregates with partial combining throughout, as in the batch version
+    rule.  A conflict is kept as a row without content, so a later load can
+    still replace it and an equal-time load keeps it a conflict.
+    """
     rows = states[0]
     for more in states[1:]:
         rows = rows.unionByName(more)
     rows = rows.distinct()
-    per_id = Window.partitionBy("curve_id")
-    per_load = Window.partitionBy("curve_id", "loaded_at")
-    at_latest = (
-        rows.withColumn("latest", F.max("loaded_at").over(per_id))
-        .where(F.col("loaded_at") == F.col("latest"))
-        .withColumn("rows", F.count(F.lit(1)).over(per_load))
-        .withColumn("any_conflict", F.max("conflict").over(per_load))
-        .withColumn("pick", F.row_number().over(per_load.orderBy("curve_type", "week_start")))
+    latest = rows.groupBy("curve_id").agg(F.max("loaded_at").alias("loaded_at"))
+    at_latest = rows.join(latest, ["curve_id", "loaded_at"], "left_semi")
+    verdict = at_latest.groupBy("curve_id", "loaded_at").agg(
+        ((F.count(F.lit(1)) > 1) | F.max("conflict")).alias("conflict")
     )
-    return at_latest.where(F.col("pick") == 1).select(
+    clean = at_latest.join(verdict.where(~F.col("conflict")).select("curve_id"), "curve_id", "left_semi")
+    conflicts = verdict.where(F.col("conflict")).select(
         "curve_id",
         "loaded_at",
-        (F.col("any_conflict") | (F.col("rows") > 1)).alias("conflict"),
-        *_CONTENT,
+        "conflict",
+        F.lit(None).cast("string").alias("curve_type"),
+        F.lit(None).cast("date").alias("week_start"),
+        F.lit(None).cast("array<int>").alias("x"),
+        F.lit(None).cast("array<double>").alias("y"),
     )
+    return clean.select(*STATE_COLUMNS).unionByName(conflicts.select(*STATE_COLUMNS))
 
 
 def batch_state(versions: DataFrame) -> DataFrame:
