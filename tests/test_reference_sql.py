@@ -17,6 +17,16 @@ CASES = [
     ("knot_quality_report", reports.knot_quality_report),
     ("workload_profile", reports.workload_profile),
     ("location_week_reasons", scoring.quarantine_report),
+    ("good_service_flags", reports.good_service_flags),
+    ("weekly_network_summary", reports.weekly_network_summary),
+    ("location_week_over_week", reports.location_week_over_week),
+    ("worst_locations_per_week", reports.worst_locations_per_week),
+    ("published_vs_recomputed", reports.published_vs_recomputed),
+    ("location_score_history", reports.location_score_history),
+    ("results_read_all", reports.results_read_all),
+    ("check_curve_endpoints", reports.check_curve_endpoints),
+    ("check_key_cardinality", reports.check_key_cardinality),
+    ("menu_dates_outside_week", reports.menu_dates_outside_week),
     ("location_week_scores", lambda spark, d: scoring.location_week_scores(
         *(reports._menu_curves(spark, d)))),
 ]
