@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import arrays as A
 from shelfwatch.operators.menu import (
+    ASSIGNMENT_COLUMNS,
     attach_consumption_curves,
     attach_inventory_curves,
     curves_of_type,
     location_profiles,
     menu_assignments,
 )
-from shelfwatch.schemas import CONSUMPTION, INVENTORY, KEY
+from shelfwatch.schemas import CONSUMPTION, INVENTORY, KEY, require_columns
 
 # Reasons for which the scoring job sets a location-week aside.
 REASONS = (
@@ -61,6 +62,8 @@ def _reasons(*pairs) -> F.Column:
 
 def quarantine_report(menu: DataFrame, curves: DataFrame) -> DataFrame:
     """One row per location-week and reason for which the scoring job sets it aside."""
+    require_columns(menu, ASSIGNMENT_COLUMNS, "menu")
+    require_columns(curves, ["curve_id", "curve_type", "week_start", "x", "y"], "curves")
     facts = curve_facts(curves)
     assignments = menu_assignments(menu).where(F.col("inventory_curve_id").isNotNull())
     reuse = assignments.groupBy("inventory_curve_id").agg(F.count(F.lit(1)).alias("assignments"))

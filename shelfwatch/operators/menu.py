@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.schemas import CONSUMPTION, INVENTORY
+from shelfwatch.schemas import CONSUMPTION, INVENTORY, require_columns
 
 ASSIGNMENT_COLUMNS = ["location", "product", "inventory_curve_id", "consumption_profile_curve_id"]
 
@@ -32,6 +32,8 @@ def attach_inventory_curves(menu: DataFrame, curves: DataFrame, *curve_columns:
     ``curve_columns`` (default ``x`` and ``y``).
     """
     cols = list(curve_columns) or ["x", "y"]
+    require_columns(menu, ASSIGNMENT_COLUMNS, "menu")
+    require_columns(curves, ["curve_id", "curve_type", "week_start", *cols], "curves")
     assignments = menu_assignments(menu).where(F.col("inventory_curve_id").isNotNull())
     stock = curves_of_type(curves, INVENTORY).select(
         F.col("curve_id").alias("inventory_curve_id"), "week_start", *cols
@@ -47,6 +49,8 @@ def location_profiles(menu: DataFrame) -> DataFrame:
 def attach_consumption_curves(menu: DataFrame, curves: DataFrame, *curve_columns: str) -> DataFrame:
     """Pair each (location, profile id) of the menu with every ``consumption_profile`` curve of that id."""
     cols = list(curve_columns) or ["x", "y"]
+    require_columns(menu, ["location", "consumption_profile_curve_id"], "menu")
+    require_columns(curves, ["curve_id", "curve_type", "week_start", *cols], "curves")
     demand = curves_of_type(curves, CONSUMPTION).select(
         F.col("curve_id").alias("consumption_profile_curve_id"), "week_start", *cols
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import arrays as A
 from shelfwatch.operators.menu import attach_consumption_curves, attach_inventory_curves
-from shelfwatch.schemas import KEY, WEEK_MINUTES
+from shelfwatch.schemas import KEY, WEEK_MINUTES, require_columns
 
 
 def keyed(df: DataFrame) -> DataFrame:
@@ -110,6 +110,9 @@ def timeline(
     ``weight`` names a stock column by which each curve counts instead of 1.
     """
     key = key or KEY
+    require_columns(stock, [*key, "x", "product", "knots", *([weight] if weight else [])], "stock curves")
+    require_columns(demand, [*key, "knots"], "demand curves")
+    require_columns(keys, key, "keys")
     stock_ev = stock_events(stock, all_breakpoints, key, weight)
     events = stock_ev.unionByName(demand_events(demand, key), allowMissingColumns=True)
     if extra_points is not None:
@@ -186,6 +189,7 @@ def interval_demand(tl: DataFrame, start: str, end: str) -> F.Column:
 def score(tl: DataFrame, keys: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Demand-weighted availability per key; 0.0 where no product is in the timeline."""
     key = key or KEY
+    require_columns(tl, [*key, "ratio", "demand"], "timeline")
     sums = tl.groupBy(*key).agg(
         F.sum(F.coalesce(F.col("ratio"), F.lit(0.0)) * F.col("demand")).alias("qos")
     )

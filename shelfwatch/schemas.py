@@ -93,7 +93,15 @@ TABLES = {
 
 
 def require_columns(df, columns, what: str) -> None:
-    """Raise ValueError unless ``df`` holds every column in ``columns``."""
+    """Raise TypeError unless ``df`` is a DataFrame, ValueError unless it holds every column in ``columns``.
+
+    Operators check their inputs up front, from the schema alone, so a wrong
+    frame fails when the plan is built rather than inside a running job.
+    """
+    from pyspark.sql import DataFrame
+
+    if not isinstance(df, DataFrame):
+        raise TypeError(f"{what} must be a DataFrame, not {type(df).__name__}")
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{what} lacks columns {missing}; has {df.columns}")

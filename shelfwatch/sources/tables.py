@@ -9,10 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.schemas import TABLES
 
 
+# A scan of at most this many splits is small enough that spreading it costs
+# one cheap round-robin exchange; a larger scan is left as it is read.
+SMALL_SCAN_SPLITS = 8
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a small scan over all task slots when it has fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    and every per-curve array expression above it would run in that task.
+    Only scans of at most ``SMALL_SCAN_SPLITS`` splits are spread, so the
+    exchange moves a bounded amount of data; a large table already has many
+    splits and is returned unchanged, keeping its scan-side parallelism.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits < slots and splits <= SMALL_SCAN_SPLITS:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with the table's declared schema."""
     schema = TABLES[name]
-    return spark.read.schema(schema).parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    df = spark.read.schema(schema).parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread(spark, df) if name == "curves" else df
 
 
 def menu_days(spark: SparkSession, tables_dir: str) -> DataFrame:

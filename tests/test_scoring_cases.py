@@ -172,3 +172,14 @@ def test_reused_stock_id_is_set_aside(spark):
     m = [("Loc A", "Apple", 1, 100), ("Loc A", "apple", 1, 100)]
     c = [stock(1, {0: 1}), flat_demand(100)]
     assert quarantined(spark, m, c) == {("Loc A", "inventory_id_reused")}
+
+
+def test_operators_check_their_inputs(spark):
+    good_menu = menu(spark, [("Loc A", "Apple", 1, 100)])
+    good_curves = curves(spark, [stock(1, {0: 1}), flat_demand(100)])
+    with pytest.raises(TypeError):
+        location_week_scores([("Loc A", "Apple", 1, 100)], good_curves)
+    with pytest.raises(ValueError, match="inventory_curve_id"):
+        location_week_scores(good_menu.drop("inventory_curve_id"), good_curves)
+    with pytest.raises(ValueError, match="week_start"):
+        location_week_scores(good_menu, good_curves.drop("week_start"))
