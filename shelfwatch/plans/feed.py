@@ -64,9 +64,17 @@ def write_curves(curves: DataFrame, path: str) -> None:
     curves.select(*CURVES.fieldNames()).write.mode("overwrite").parquet(path)
 
 
-def run_curve_merge(spark: SparkSession, curves: DataFrame, feed: DataFrame, path: str) -> DataFrame:
-    """Write the merged curve table to ``path`` and return it."""
-    write_curves(FD.merge_versions(curves, FD.latest_versions(FD.ingest(feed))), path)
+def run_curve_merge(
+    spark: SparkSession, curves: DataFrame, feed: DataFrame, path: str, latest: DataFrame | None = None
+) -> DataFrame:
+    """Write the merged curve table to ``path`` and return it.
+
+    ``latest`` is the feed's current versions when they are already stored;
+    otherwise they are derived from ``feed``.
+    """
+    if latest is None:
+        latest = FD.latest_versions(FD.ingest(feed))
+    write_curves(FD.merge_versions(curves, latest), path)
     return spark.read.schema(CURVES).parquet(path)
 
 
@@ -100,8 +108,14 @@ def replace_keys(
 def rescore_touched(
     spark: SparkSession, menu: DataFrame, merged: DataFrame, touched: DataFrame, out_dir: str, step: str
 ) -> None:
-    """Rescore ``touched`` on ``merged`` curves and replace their rows in scores and quarantine."""
-    quarantine = checks.quarantine_report(menu, merged)
+    """Rescore ``touched`` on ``merged`` curves and replace their rows in scores and quarantine.
+
+    The checks run over all merged curves (some span location-weeks) once;
+    their result is staged and read back for both replacements.
+    """
+    staged = f"{out_dir}/staging/{step}/checks"
+    checks.quarantine_report(menu, merged).select(*QUARANTINE.fieldNames()).write.mode("overwrite").parquet(staged)
+    quarantine = spark.read.schema(QUARANTINE).parquet(staged)
     fresh_quarantine = quarantine.join(touched, KEY, "left_semi")
     fresh_scores = scoring.location_week_scores(menu, merged, quarantine, only=touched)
     replace_keys(spark, f"{out_dir}/scores", fresh_scores, touched, SCORES, f"{out_dir}/staging/{step}/scores")
@@ -115,13 +129,14 @@ def run_incremental_rescore(
     spark: SparkSession, menu: DataFrame, curves: DataFrame, feed: DataFrame, out_dir: str
 ) -> DataFrame:
     """Score once, merge the feed, then rescore only the location-weeks the changed curves touch."""
-    quarantine = checks.quarantine_report(menu, curves)
-    quarantine.write.mode("overwrite").partitionBy("week_start").parquet(f"{out_dir}/quarantine_by_week")
+    checks.quarantine_report(menu, curves).select(*QUARANTINE.fieldNames()).write.mode(
+        "overwrite"
+    ).partitionBy("week_start").parquet(f"{out_dir}/quarantine_by_week")
+    quarantine = spark.read.schema(QUARANTINE).parquet(f"{out_dir}/quarantine_by_week")
     scoring.write_scores(scoring.location_week_scores(menu, curves, quarantine), f"{out_dir}/scores")
-    latest = FD.latest_versions(FD.ingest(feed))
-    latest.write.mode("overwrite").parquet(f"{out_dir}/latest")
+    FD.latest_versions(FD.ingest(feed)).write.mode("overwrite").parquet(f"{out_dir}/latest")
     latest = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{out_dir}/latest")
-    merged = run_curve_merge(spark, curves, feed, f"{out_dir}/curves")
+    merged = run_curve_merge(spark, curves, feed, f"{out_dir}/curves", latest)
     touched_path = f"{out_dir}/touched"
     FD.touched_keys(menu, curves, merged, latest).write.mode("overwrite").parquet(touched_path)
     touched = spark.read.schema("location string, week_start date").parquet(touched_path)
