@@ -69,15 +69,27 @@ def decode_form(feed: DataFrame, form: str) -> DataFrame:
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The current version per curve id: its latest load, unless that load holds differing versions.
 
-    Built from aggregates (latest load per id, versions per latest load), which
-    combine partially before any shuffle, so an id delivered very many times
-    is never gathered into one task.
+    Two aggregates, both combined partially before their shuffle, so an id
+    delivered very many times is never gathered into one task: per (id,
+    load) the smallest and largest content, then per id the largest load
+    with those two.  The latest load holds one version exactly when its
+    smallest and largest content are equal.
     """
-    distinct = versions.select(*VERSION_COLUMNS).distinct()
-    latest = distinct.groupBy("curve_id").agg(F.max("loaded_at").alias("loaded_at"))
-    at_latest = distinct.join(latest, ["curve_id", "loaded_at"], "left_semi")
-    single = at_latest.groupBy("curve_id").agg(F.count(F.lit(1)).alias("variants")).where(F.col("variants") == 1)
-    return at_latest.join(single.select("curve_id"), "curve_id", "left_semi").select(*VERSION_COLUMNS)
+    content = F.struct("curve_type", "week_start", "x", "y")
+    per_load = (
+        versions.where(F.col("loaded_at").isNotNull())
+        .groupBy("curve_id", "loaded_at")
+        .agg(F.min(content).alias("lo"), F.max(content).alias("hi"))
+    )
+    latest = per_load.groupBy("curve_id").agg(F.max(F.struct("loaded_at", "lo", "hi")).alias("v"))
+    return latest.where(F.col("v.lo").eqNullSafe(F.col("v.hi"))).select(
+        "curve_id",
+        F.col("v.lo.curve_type").alias("curve_type"),
+        F.col("v.lo.week_start").alias("week_start"),
+        F.col("v.lo.x").alias("x"),
+        F.col("v.lo.y").alias("y"),
+        F.col("v.loaded_at").alias("loaded_at"),
+    )
 
 
 def merge_versions(curves: DataFrame, latest: DataFrame) -> DataFrame:

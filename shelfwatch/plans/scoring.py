@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import checks
 from shelfwatch.operators import timeline as TL
 from shelfwatch.schemas import KEY, QUARANTINE, SCORES
-from shelfwatch.session import run_folder
+from shelfwatch.session import ensure_checkpoint_dir, run_folder
 from shelfwatch.sources import tables
 
 _log = logging.getLogger(__name__)
@@ -48,11 +48,18 @@ class Scoring:
         curves: DataFrame,
         quarantine: DataFrame | None = None,
         only: DataFrame | None = None,
+        store_keys: bool = True,
     ):
         """``only`` (location, week_start) limits the run to those location-weeks.
 
         The checks still see the whole input, since some of them (a shared
         profile, a reused stock curve id) span location-weeks.
+
+        With ``store_keys`` the scored location-weeks are computed once and
+        checkpointed to the cluster's checkpoint folder.  They are one small
+        row per location-week, but their plan holds every input check; each
+        output of the run joins them several times, and without a stored copy
+        that whole plan would be repeated at every join.
         """
         self.menu = menu
         self.curves = curves
@@ -65,6 +72,9 @@ class Scoring:
             self.keys = self.keys.join(only, KEY, "left_semi")
             self.stock = self.stock.join(only, KEY, "left_semi")
             self.demand = self.demand.join(only, KEY, "left_semi")
+        if store_keys:
+            ensure_checkpoint_dir(self.keys.sparkSession)
+            self.keys = self.keys.checkpoint(eager=True)
 
     def timeline(self, extra_points: DataFrame | None = None, all_breakpoints: bool = False) -> DataFrame:
         return TL.timeline(self.stock, self.demand, self.keys, extra_points, all_breakpoints)

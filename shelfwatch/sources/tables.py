@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with the table's declared schema."""
     schema = TABLES[name]
     df = spark.read.schema(schema).parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    return spread(spark, df) if name == "curves" else df
+    return spread(spark, df) if name in ("curves", "curve_feed") else df
 
 
 def menu_days(spark: SparkSession, tables_dir: str) -> DataFrame:

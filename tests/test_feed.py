@@ -83,9 +83,13 @@ def test_latest_version_rules(spark):
         (3, "inventory", "03.03.2025", "[0, 10079]", "[1.0, 1.0]", T1),
         (4, "inventory", "03.03.2025", "[0, 10079]", "[1, 1]", T1),
         (4, "inventory", "31.02.2025", "[0, 10079]", "[9, 9]", T2),
+        (5, "inventory", "03.03.2025", "[0, 10079]", "[1, nan]", T1),
+        (5, "inventory", "03.03.2025", "{0,10079}", "{1,NULL}", T1),
+        (6, "inventory", "03.03.2025", "[0, 10079]", "[1, 1]", T1),
+        (6, "inventory", "10.03.2025", "[0, 10079]", "[1, 1]", T1),
     ]
     latest = {r.curve_id: r.y for r in FD.latest_versions(FD.ingest(feed_rows(spark, rows))).collect()}
-    assert latest == {1: [2.0, 2.0], 3: [1.0, 1.0], 4: [1.0, 1.0]}
+    assert latest == {1: [2.0, 2.0], 3: [1.0, 1.0], 4: [1.0, 1.0], 5: [1.0, None]}
     failures = {(r.curve_id, r.reason) for r in FD.decode_failures(feed_rows(spark, rows)).collect()}
     assert failures == {(4, "bad_week_start")}
 
