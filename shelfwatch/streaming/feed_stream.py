@@ -43,23 +43,19 @@ def combine_states(*states: DataFrame) -> DataFrame:
     rows = states[0]
     for more in states[1:]:
         rows = rows.unionByName(more)
-    rows = rows.distinct()
-    latest = rows.groupBy("curve_id").agg(F.max("loaded_at").alias("loaded_at"))
-    at_latest = rows.join(latest, ["curve_id", "loaded_at"], "left_semi")
-    verdict = at_latest.groupBy("curve_id", "loaded_at").agg(
-        ((F.count(F.lit(1)) > 1) | F.max("conflict")).alias("conflict")
+    # Per (id, load): smallest and largest (conflict, content); per id: the latest load with both.
+    tagged = F.struct("conflict", *_CONTENT)
+    per_load = rows.where(F.col("loaded_at").isNotNull()).groupBy("curve_id", "loaded_at").agg(
+        F.min(tagged).alias("lo"), F.max(tagged).alias("hi")
     )
-    clean = at_latest.join(verdict.where(~F.col("conflict")).select("curve_id"), "curve_id", "left_semi")
-    conflicts = verdict.where(F.col("conflict")).select(
+    latest = per_load.groupBy("curve_id").agg(F.max(F.struct("loaded_at", "lo", "hi")).alias("v"))
+    conflict = ~F.col("v.lo").eqNullSafe(F.col("v.hi")) | F.col("v.hi.conflict")
+    return latest.select(
         "curve_id",
-        "loaded_at",
-        "conflict",
-        F.lit(None).cast("string").alias("curve_type"),
-        F.lit(None).cast("date").alias("week_start"),
-        F.lit(None).cast("array<int>").alias("x"),
-        F.lit(None).cast("array<double>").alias("y"),
-    )
-    return clean.select(*STATE_COLUMNS).unionByName(conflicts.select(*STATE_COLUMNS))
+        F.col("v.loaded_at").alias("loaded_at"),
+        conflict.alias("conflict"),
+        *[F.when(~conflict, F.col(f"v.lo.{c}")).alias(c) for c in _CONTENT],
+    ).select(*STATE_COLUMNS)
 
 
 def batch_state(versions: DataFrame) -> DataFrame:
