@@ -77,12 +77,17 @@ def minute_grid(demand: DataFrame) -> DataFrame:
 
 
 def consumption_minutes(demand: DataFrame) -> DataFrame:
-    """Demand interpolated linearly to every minute between the curve's knots."""
+    """Demand interpolated linearly to every minute between the curve's knots.
+
+    The curves are distributed by location-week before they are expanded, so
+    each minute row is made in its location-week's partition and per-key work
+    on the minute table needs no shuffle of minute rows.
+    """
     pieces = F.expr(
         "transform(knots, (k, i) -> named_struct('x0', k.x, 'y0', k.y, "
         f"'x1', coalesce(get(knots, i + 1).x, {WEEK_MINUTES}), 'y1', get(knots, i + 1).y))"
     )
-    exploded = demand.select(
+    exploded = demand.repartition(*KEY).select(
         "location", "consumption_profile_curve_id", "week_start", F.explode(pieces).alias("p")
     ).select(
         "location",
@@ -101,13 +106,17 @@ def consumption_minutes(demand: DataFrame) -> DataFrame:
 
 
 def availability_ratio_minutes(stock: DataFrame, demand: DataFrame) -> DataFrame:
-    """Share of products in stock at every minute; null without a stock curve or a counted product."""
+    """Share of products in stock at every minute; null without a stock curve or a counted product.
+
+    As in ``consumption_minutes``, the intervals are distributed by
+    location-week before they are expanded to minutes.
+    """
     steps = availability_breakpoints(stock).select(*KEY, "x_from", "x_to", "ratio")
     without = demand.select(*KEY).join(steps.select(*KEY), KEY, "left_anti").select(
         *KEY, F.lit(0).alias("x_from"), F.lit(WEEK_MINUTES).alias("x_to"), F.lit(None).cast("double").alias("ratio")
     )
     intervals = steps.unionByName(without).join(demand.select(*KEY, "consumption_profile_curve_id"), KEY)
-    return intervals.select(
+    return intervals.repartition(*KEY).select(
         "location",
         "consumption_profile_curve_id",
         "week_start",
@@ -117,9 +126,23 @@ def availability_ratio_minutes(stock: DataFrame, demand: DataFrame) -> DataFrame
 
 
 def score_from_minutes(ratio_minutes: DataFrame, demand_minutes: DataFrame) -> DataFrame:
-    """The dense route to the score: join the two minute tables and sum ratio times demand."""
-    joined = demand_minutes.join(ratio_minutes.select(*KEY, "x", "pa_ratio"), [*KEY, "x"], "left")
-    return joined.groupBy(*KEY).agg(
+    """The dense route to the score: match the two minute tables by minute and sum ratio times demand.
+
+    Each table has one row per (location-week, minute).  The match is a
+    union grouped by (location, week_start, x), which equals a left join from
+    the demand minutes: a minute without demand adds nothing to the sum.
+    When both tables are distributed by location-week (as the minute
+    operators make them), neither grouping moves a minute row between tasks.
+    """
+    both = demand_minutes.select(*KEY, "x", "consumption_y", F.lit(True).alias("demand_row")).unionByName(
+        ratio_minutes.select(*KEY, "x", "pa_ratio"), allowMissingColumns=True
+    )
+    per_minute = both.groupBy(*KEY, "x").agg(
+        F.max("pa_ratio").alias("pa_ratio"),
+        F.max("consumption_y").alias("consumption_y"),
+        F.max("demand_row").alias("demand_row"),
+    )
+    return per_minute.where(F.col("demand_row")).groupBy(*KEY).agg(
         F.coalesce(F.sum(F.coalesce("pa_ratio", F.lit(0.0)) * F.col("consumption_y")), F.lit(0.0)).alias("qos")
     )
 
