@@ -51,22 +51,28 @@ def availability_breakpoints(stock: DataFrame) -> DataFrame:
 def inventory_breakpoint_grid(stock: DataFrame) -> DataFrame:
     """Every stock curve's level at every stock breakpoint of its location-week.
 
-    The breakpoints of a key (at most 10,080 distinct minutes) are gathered
-    into one sorted array with partial aggregation and joined back to each
-    curve row; the as-of lookup then runs inside the row.
+    The breakpoints of a key (at most 10,080 distinct minutes, deduplicated
+    with partial aggregation) are joined to each curve of the key, giving the
+    output rows.  The curve's clean knots are added as rows of their own, and
+    a running last value per curve, ordered by minute with a knot before a
+    breakpoint of the same minute, gives each breakpoint the level of the
+    last knot at or before it.  A window partition is one curve, at most
+    10,080 breakpoints plus its knots, and the work is a sort: no lookup
+    inside a row grows with breakpoints times knots.
     """
-    breakpoints = (
-        stock.select(*KEY, F.explode("x").alias("b"))
-        .where(F.col("b").isNotNull())
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("b")).alias("bps"))
+    curve = [*KEY, "inventory_curve_id", "product", "consumption_profile_curve_id"]
+    breakpoints = stock.select(*KEY, F.explode("x").alias("x")).where(F.col("x").isNotNull()).distinct()
+    grid = stock.select(*curve).join(breakpoints, KEY).select(
+        *curve, "x", F.lit(None).cast("double").alias("y"), F.lit(1).alias("order")
     )
-    levels = F.expr(
-        "transform(bps, b -> named_struct('x', b, 'y', try_element_at(filter(knots, k -> k.x <= b), -1).y))"
+    knots = stock.select(*curve, F.inline("knots")).select(*curve, "x", "y", F.lit(0).alias("order"))
+    ordered = Window.partitionBy(*curve).orderBy("x", "order").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        grid.unionByName(knots)
+        .select(*curve, "x", "order", F.last("y", ignorenulls=True).over(ordered).alias("y"))
+        .where(F.col("order") == 1)
+        .select(*KEY, "x", "inventory_curve_id", "product", "consumption_profile_curve_id", "y")
     )
-    return stock.join(breakpoints, KEY).select(
-        *KEY, "inventory_curve_id", "product", "consumption_profile_curve_id", F.inline(levels)
-    ).select(*KEY, "x", "inventory_curve_id", "product", "consumption_profile_curve_id", "y")
 
 
 def minute_grid(demand: DataFrame) -> DataFrame:
