@@ -4,7 +4,7 @@ import pytest
 
 from compare import duckdb_rows, spark_rows
 from conftest import data_dir
-from shelfwatch.plans import reference_sql, reports, scoring
+from shelfwatch.plans import availability, reference_sql, reports, scoring
 
 CASES = [
     ("menu_assignments", reports.menu_assignments),
@@ -27,6 +27,10 @@ CASES = [
     ("check_curve_endpoints", reports.check_curve_endpoints),
     ("check_key_cardinality", reports.check_key_cardinality),
     ("menu_dates_outside_week", reports.menu_dates_outside_week),
+    ("inventory_breakpoint_grid", availability.inventory_breakpoint_grid),
+    ("in_stock_counts", availability.in_stock_counts),
+    ("availability_breakpoints", availability.availability_breakpoints),
+    ("restock_events", availability.restock_events),
     ("location_week_scores", lambda spark, d: scoring.location_week_scores(
         *(reports._menu_curves(spark, d)))),
 ]
