@@ -35,6 +35,12 @@ def scored_keys(menu: DataFrame, curves: DataFrame, quarantine: DataFrame | None
     return demand_keys(menu, curves).join(quarantine.select(*KEY), KEY, "left_anti")
 
 
+# Stored scored location-weeks up to this many rows (a location name and a
+# date each, tens of megabytes as a hash table) are broadcast to the curve
+# joins; more are joined by shuffle.
+BROADCAST_KEYS_MAX_ROWS = 1_000_000
+
+
 class Scoring:
     """The shared pieces of one scoring run over (menu, curves).
 
@@ -59,7 +65,11 @@ class Scoring:
         checkpointed to the cluster's checkpoint folder.  They are one small
         row per location-week, but their plan holds every input check; each
         output of the run joins them several times, and without a stored copy
-        that whole plan would be repeated at every join.
+        that whole plan would be repeated at every join.  Once stored their
+        row count is known, and up to ``BROADCAST_KEYS_MAX_ROWS`` they are
+        broadcast to the joins that pick the scored curves: curve rows then
+        stay where they were read, so neither their arrays nor a location-week
+        holding a large share of all curves is gathered into one task.
         """
         self.menu = menu
         self.curves = curves
@@ -72,9 +82,13 @@ class Scoring:
             self.keys = self.keys.join(only, KEY, "left_semi")
             self.stock = self.stock.join(only, KEY, "left_semi")
             self.demand = self.demand.join(only, KEY, "left_semi")
+        self.keys_for_curves = self.keys
         if store_keys:
             ensure_checkpoint_dir(self.keys.sparkSession)
             self.keys = self.keys.checkpoint(eager=True)
+            self.keys_for_curves = self.keys
+            if self.keys.count() <= BROADCAST_KEYS_MAX_ROWS:
+                self.keys_for_curves = F.broadcast(self.keys)
 
     def timeline(self, extra_points: DataFrame | None = None, all_breakpoints: bool = False) -> DataFrame:
         return TL.timeline(self.stock, self.demand, self.keys, extra_points, all_breakpoints)
@@ -84,11 +98,11 @@ class Scoring:
 
     def scored_stock(self) -> DataFrame:
         """Stock curves of scored location-weeks."""
-        return self.stock.join(self.keys, KEY, "left_semi")
+        return self.stock.join(self.keys_for_curves, KEY, "left_semi")
 
     def scored_demand(self) -> DataFrame:
         """The demand curve of each scored location-week."""
-        return self.demand.join(self.keys, KEY, "left_semi")
+        return self.demand.join(self.keys_for_curves, KEY, "left_semi")
 
 
 def location_week_scores(
