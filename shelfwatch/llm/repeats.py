@@ -7,7 +7,7 @@ get the same symbols inside, wherever they stand; only symbols at the edges may
 
 Each window of ``window`` words is known by the widest symbol whose making depends on words of the
 window alone.  Spark counts these symbols over all documents.  A window whose symbol stands in one
-document only cannot repeat elsewhere and needs no further look; that leaves a small part of the
+place only cannot repeat elsewhere and needs no further look; that leaves a small part of the
 corpus.  The windows left are compared by a 64-bit hash of all their words.
 """
 
@@ -77,9 +77,14 @@ def window_symbols(words: np.ndarray, text: np.ndarray, window: int, rounds: int
     symbols = Symbols(words, np.ones(len(words), dtype=np.int64), text, at, at + 1)
     for round_ in range(rounds):
         symbols = symbols.join_runs().join_pairs(round_)
+    # Each round made a symbol depend on a word more at either side; these make its name rarer.
+    name, start = symbols.name, np.cumsum(symbols.width) - symbols.width
+    for i in range(rounds):
+        name = mix(name * _LEFT + words[np.maximum(start - 1 - i, 0)])
+        name = mix(name * _RIGHT + words[np.minimum(start + symbols.width + i, len(words) - 1)])
     # Lowest key first: the widest symbol, then the smallest name.
     wide = np.uint64(7) - np.minimum(symbols.width, 7).astype(np.uint64)
-    least = [(symbols.name >> np.uint64(3)) | (wide << np.uint64(61))]
+    least = [(name >> np.uint64(3)) | (wide << np.uint64(61))]
     while 2 ** len(least) <= window:
         half = 2 ** (len(least) - 1)
         least.append(np.minimum(least[-1], np.append(least[-1][half:], np.full(min(half, len(least[-1])), ~np.uint64(0)))))
@@ -113,10 +118,11 @@ def repeated_windows(docs: DataFrame, window: int = 13, filter_bits: int = 27) -
             for part in slices(batch):
                 _, symbol, ids, _ = _document_windows(part, window)
                 new = np.append(True, (symbol[1:] != symbol[:-1]) | (ids[1:] != ids[:-1]))[: len(ids)]
-                yield pa.RecordBatch.from_arrays([pa.array(symbol[new].view(np.int64)), pa.array(ids[new])], names=["symbol", "doc_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(symbol[new].view(np.int64))], names=["symbol"])
 
-    spread = texts.mapInArrow(symbols, "symbol bigint, doc_id bigint").groupBy("symbol").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(spread.where("first < last"), "symbol", filter_bits))
+    # A symbol that only one document repeats is counted too; its windows then find no partner.
+    counts = texts.mapInArrow(symbols, "symbol bigint").groupBy("symbol").count()
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(counts.where("count > 1"), "symbol", filter_bits))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +132,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, filter_bits: int = 27) -
                 yield pa.RecordBatch.from_arrays([pa.array(whole[hit].view(np.int64)), pa.array(ids[hit]), pa.array(start[hit].astype(np.int32))], names=["words", "doc_id", "start"])
 
     found = texts.mapInArrow(windows, "words bigint, doc_id bigint, start int")
-    firsts = found.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("words", "first")
+    firsts = found.groupBy("words").agg(F.min("doc_id").alias("first"))
     return found.join(firsts, "words").where("doc_id > first").select("doc_id", "start")
 
 
