@@ -26,6 +26,9 @@ from shelfwatch.llm.tokens import NOT_SPACE, Words, mix, sequence_hashes, slices
 
 _RUN, _LEFT, _RIGHT = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
+#: Bits of a symbol that are counted; symbols only choose windows, so few bits may do.
+_SYMBOL_BITS = 40
+
 
 class Symbols:
     """Symbols of one parse: names, widths in words, and the words [low, high) that decide each.
@@ -118,7 +121,8 @@ def repeated_windows(docs: DataFrame, window: int = 13, filter_bits: int = 27) -
             for part in slices(batch):
                 _, symbol, ids, _ = _document_windows(part, window)
                 new = np.append(True, (symbol[1:] != symbol[:-1]) | (ids[1:] != ids[:-1]))[: len(ids)]
-                yield pa.RecordBatch.from_arrays([pa.array(symbol[new].view(np.int64))], names=["symbol"])
+                short = (symbol[new] & np.uint64((1 << _SYMBOL_BITS) - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(short)], names=["symbol"])
 
     # A symbol that only one document repeats is counted too; its windows then find no partner.
     counts = texts.mapInArrow(symbols, "symbol bigint").groupBy("symbol").count()
