@@ -18,12 +18,7 @@ def _sql(text: str) -> Column:
 
 def size0(col: str) -> Column:
     """Array size with a null array counting as 0."""
-    return _sql(f"coalesce(size({col}), 0)")
-
-
-def nan_to_null(col: str = "y") -> Column:
-    """Array with NaN elements replaced by null."""
-    return _sql(f"transform({col}, v -> IF(isnan(v), CAST(NULL AS DOUBLE), v))")
+    return _sql(f"IF({col} IS NULL, 0, size({col}))")
 
 
 def missing_values(col: str = "y") -> Column:
@@ -67,8 +62,9 @@ def missing_end_value(x: str = "x", y: str = "y") -> Column:
     A knot exists at position i only where both arrays have an element.
     """
     return _sql(
-        f"coalesce(exists(sequence(0, least(size({x}), size({y})) - 1), "
-        f"i -> least(size({x}), size({y})) > 0 AND get({x}, i) IN (0, {LAST_MINUTE}) "
+        f"{x} IS NOT NULL AND {y} IS NOT NULL AND "
+        f"coalesce(exists(sequence(0, greatest(least(size({x}), size({y})) - 1, 0)), "
+        f"i -> i < least(size({x}), size({y})) AND get({x}, i) IN (0, {LAST_MINUTE}) "
         f"AND (get({y}, i) IS NULL OR isnan(get({y}, i)))), false)"
     )
 

@@ -62,8 +62,11 @@ def decode_minutes(text: Column, forms: tuple[str, ...] = ("bracket", "brace"),
     return F.when(valid, F.transform(as_double, lambda v: v.cast("int")))
 
 
-def decode_values(text: Column, forms: tuple[str, ...] = ("bracket", "brace")) -> Column:
-    """``array<double>`` from list text, missing-value tokens and NaN as null; null when it does not decode."""
+def decode_values(text: Column, forms: tuple[str, ...] = ("bracket", "brace"), keep_nan: bool = False) -> Column:
+    """``array<double>`` from list text, missing-value tokens and NaN as null; null when it does not decode.
+
+    With ``keep_nan`` the tokens ``nan`` and ``NaN`` give NaN elements.
+    """
     ok, parts = _elements(text, forms)
     pattern = f"^({_NUMBER}|{_MISSING})$"
     values = F.transform(
@@ -71,6 +74,9 @@ def decode_values(text: Column, forms: tuple[str, ...] = ("bracket", "brace")) -
         lambda e: F.when(e.isin(*MISSING_TOKENS), F.lit(None).cast("double")).otherwise(e.try_cast("double")),
     )
     valid = ok & F.forall(parts, lambda e: e.rlike(pattern))
+    if keep_nan:
+        nan = F.transform(parts, lambda e: F.when(F.lower(e) == "nan", F.lit(float("nan"))).when(~e.isin(*MISSING_TOKENS), e.try_cast("double")))
+        return F.when(valid, nan)
     return F.when(valid, F.transform(values, lambda v: F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)))
 
 

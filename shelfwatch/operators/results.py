@@ -107,17 +107,6 @@ def location_score_history(published: DataFrame, scores: DataFrame) -> DataFrame
     )
 
 
-def stamped(scores: DataFrame, written_at: _dt.datetime) -> DataFrame:
-    """Scores with one ``written_at`` for the whole run."""
-    return scores.select(*KEY, "qos", F.lit(written_at).cast("timestamp_ntz").alias("written_at"))
-
-
-def upserted(existing: DataFrame, scores: DataFrame, written_at: _dt.datetime) -> DataFrame:
-    """The result table after merging ``scores`` by key: fresh rows replace, other keys keep their latest."""
-    kept = latest_per_key(existing).join(scores.select(*KEY), KEY, "left_anti")
-    return kept.select(*KEY, "qos", "written_at").unionByName(stamped(scores, written_at))
-
-
 def as_week(value) -> Column:
     """A week given as a date or as dd.MM.yyyy text."""
     if isinstance(value, (_dt.date, _dt.datetime)):

@@ -179,13 +179,6 @@ def demand_clock(tl: DataFrame) -> DataFrame:
     return starts.unionByName(ends)
 
 
-def interval_demand(tl: DataFrame, start: str, end: str) -> F.Column:
-    """Demand over minutes [start, end) of a timeline row that contains them."""
-    n = F.col(end) - F.col(start)
-    c = F.col("c") + F.col("m") * (F.col(start) - F.col("x"))
-    return A.segment_sum(n, c, F.col("m"))
-
-
 def score(tl: DataFrame, keys: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Demand-weighted availability per key; 0.0 where no product is in the timeline."""
     key = key or KEY

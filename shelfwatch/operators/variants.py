@@ -66,8 +66,14 @@ def product_popularity(menu: DataFrame) -> DataFrame:
 
 
 def with_weights(stock: DataFrame, weights: DataFrame) -> DataFrame:
-    """Stock curves with their product's weight for the week (1 where the product has none)."""
-    return stock.join(weights, ["week_start", "product"], "left").withColumn(
+    """Stock curves with their product's weight for the week (1 where the product has none).
+
+    One product can be on nearly every menu, so weights meet slim rows without
+    arrays first and reach the curves by location and curve id.
+    """
+    curve = [*KEY, "product", "inventory_curve_id"]
+    weighted = stock.select(*curve).where("product is not null").distinct().join(weights, ["week_start", "product"])
+    return stock.join(weighted.select(*curve, "weight"), curve, "left").withColumn(
         "weight", F.coalesce(F.col("weight"), F.lit(1.0))
     )
 
@@ -77,8 +83,6 @@ def product_category(product: str = "product") -> F.Column:
     name = F.lower(F.col(product))
     expr = None
     for category, words in CATEGORY_WORDS.items():
-        cond = F.lit(False)
-        for word in words:
-            cond = cond | name.contains(word)
+        cond = name.rlike(rf"(?U)\b(?:{'|'.join(words)})s?\b")
         expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
     return expr.otherwise(F.lit(DEFAULT_CATEGORY))

@@ -93,16 +93,37 @@ def replace_keys(
 
     The new content of every week holding a touched key (untouched rows of
     that week plus ``fresh``) is staged first, then swapped in by dynamic
-    partition overwrite; other weeks are not rewritten.
+    partition overwrite; other weeks are not rewritten.  A touched week that
+    is left without rows is overwritten by an empty partition.
     """
     current = spark.read.schema(schema).parquet(path)
     weeks = touched.select("week_start").distinct()
     kept = current.join(weeks, "week_start", "left_semi").join(touched.select(*KEY), KEY, "left_anti")
     names = schema.fieldNames()
     kept.select(*names).unionByName(fresh.select(*names)).write.mode("overwrite").parquet(staging)
-    spark.read.schema(schema).parquet(staging).select(*names).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("week_start").parquet(path)
+    staged = spark.read.schema(schema).parquet(staging).select(*names)
+    # Read before the swap, one row a week.
+    stored = current.join(weeks, "week_start", "left_semi").select("week_start").distinct()
+    emptied = stored.join(staged, "week_start", "left_anti").collect()
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_start").parquet(path)
+    for row in emptied:
+        nothing = spark.createDataFrame([], schema).drop("week_start")
+        nothing.write.mode("overwrite").parquet(f"{path}/week_start={row.week_start}")
+
+
+def affected_inputs(menu: DataFrame, curves: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The menu rows and curves that decide the checks and scores of ``touched`` location-weeks.
+
+    These are all curves that the touched locations name, and every menu row
+    that names one of them: some checks look for other uses of an id.
+    """
+    own = menu.join(touched.select("location").distinct(), "location", "left_semi")
+    ids = own.select(F.explode(F.array("inventory_curve_id", "consumption_profile_curve_id")).alias("curve_id"))
+    ids = ids.where("curve_id is not null").distinct()
+    stock = ids.withColumnRenamed("curve_id", "inventory_curve_id").withColumn("of_stock", F.lit(True))
+    demand = ids.withColumnRenamed("curve_id", "consumption_profile_curve_id").withColumn("of_demand", F.lit(True))
+    marked = menu.join(stock, "inventory_curve_id", "left").join(demand, "consumption_profile_curve_id", "left")
+    return marked.where("of_stock or of_demand").select(menu.columns), curves.join(ids, "curve_id", "left_semi").select(curves.columns)
 
 
 def rescore_touched(
@@ -110,9 +131,11 @@ def rescore_touched(
 ) -> None:
     """Rescore ``touched`` on ``merged`` curves and replace their rows in scores and quarantine.
 
-    The checks run over all merged curves (some span location-weeks) once;
-    their result is staged and read back for both replacements.
+    Checks and scores read only the curves that the touched locations name and
+    the menu rows that name these.  The checks' result is staged and read back
+    for both replacements.
     """
+    menu, merged = affected_inputs(menu, merged, touched)
     staged = f"{out_dir}/staging/{step}/checks"
     checks.quarantine_report(menu, merged).select(*QUARANTINE.fieldNames()).write.mode("overwrite").parquet(staged)
     quarantine = spark.read.schema(QUARANTINE).parquet(staged)

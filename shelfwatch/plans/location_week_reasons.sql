@@ -21,7 +21,7 @@ reasons AS (
     UNION ALL SELECT location, week_start, 'repeated_minute' FROM attached
     WHERE len(x) <> len(list_distinct(x))
     UNION ALL SELECT location, week_start, 'missing_demand_endpoint' FROM demand
-    WHERE len(list_filter(range(1, least(len(x), len(y)) + 1),
+    WHERE x IS NOT NULL AND y IS NOT NULL AND len(list_filter(range(1, least(len(x), len(y)) + 1),
               lambda i: x[i] IN (0, 10079) AND (y[i] IS NULL OR isnan(y[i])))) > 0
     UNION ALL SELECT a.location, a.week_start, 'duplicate_curve_id' FROM attached a
     JOIN copies c ON c.t = a.t AND c.id = a.id AND c.week_start = a.week_start WHERE c.n >= 2

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import checks
 from shelfwatch.operators import timeline as TL
 from shelfwatch.schemas import KEY, QUARANTINE, SCORES
-from shelfwatch.session import ensure_checkpoint_dir, run_folder
+from shelfwatch.session import run_folder
 from shelfwatch.sources import tables
 
 _log = logging.getLogger(__name__)
@@ -35,12 +35,6 @@ def scored_keys(menu: DataFrame, curves: DataFrame, quarantine: DataFrame | None
     return demand_keys(menu, curves).join(quarantine.select(*KEY), KEY, "left_anti")
 
 
-# Stored scored location-weeks up to this many rows (a location name and a
-# date each, tens of megabytes as a hash table) are broadcast to the curve
-# joins; more are joined by shuffle.
-BROADCAST_KEYS_MAX_ROWS = 1_000_000
-
-
 class Scoring:
     """The shared pieces of one scoring run over (menu, curves).
 
@@ -62,14 +56,11 @@ class Scoring:
         profile, a reused stock curve id) span location-weeks.
 
         With ``store_keys`` the scored location-weeks are computed once and
-        checkpointed to the cluster's checkpoint folder.  They are one small
-        row per location-week, but their plan holds every input check; each
-        output of the run joins them several times, and without a stored copy
-        that whole plan would be repeated at every join.  Once stored their
-        row count is known, and up to ``BROADCAST_KEYS_MAX_ROWS`` they are
-        broadcast to the joins that pick the scored curves: curve rows then
-        stay where they were read, so neither their arrays nor a location-week
-        holding a large share of all curves is gathered into one task.
+        stored.  They are one small row per location-week, but their plan
+        holds every input check; each output of the run joins them several
+        times, and without a stored copy that whole plan would be repeated at
+        every join.  They are read back as Parquet, so the planner knows their
+        size and chooses the joins by it.
         """
         self.menu = menu
         self.curves = curves
@@ -82,27 +73,27 @@ class Scoring:
             self.keys = self.keys.join(only, KEY, "left_semi")
             self.stock = self.stock.join(only, KEY, "left_semi")
             self.demand = self.demand.join(only, KEY, "left_semi")
-        self.keys_for_curves = self.keys
         if store_keys:
-            ensure_checkpoint_dir(self.keys.sparkSession)
-            self.keys = self.keys.checkpoint(eager=True)
-            self.keys_for_curves = self.keys
-            if self.keys.count() <= BROADCAST_KEYS_MAX_ROWS:
-                self.keys_for_curves = F.broadcast(self.keys)
+            spark = self.keys.sparkSession
+            path = run_folder(spark, "scored_keys")
+            schema = self.keys.schema
+            self.keys.write.parquet(path)
+            self.keys = spark.read.schema(schema).parquet(path)
 
     def timeline(self, extra_points: DataFrame | None = None, all_breakpoints: bool = False) -> DataFrame:
-        return TL.timeline(self.stock, self.demand, self.keys, extra_points, all_breakpoints)
+        # Curves of location-weeks that are set aside never reach the window.
+        return TL.timeline(self.scored_stock(), self.scored_demand(), self.keys, extra_points, all_breakpoints)
 
     def scores(self) -> DataFrame:
         return TL.score(self.timeline(), self.keys)
 
     def scored_stock(self) -> DataFrame:
         """Stock curves of scored location-weeks."""
-        return self.stock.join(self.keys_for_curves, KEY, "left_semi")
+        return self.stock.join(self.keys, KEY, "left_semi")
 
     def scored_demand(self) -> DataFrame:
         """The demand curve of each scored location-week."""
-        return self.demand.join(self.keys_for_curves, KEY, "left_semi")
+        return self.demand.join(self.keys, KEY, "left_semi")
 
 
 def location_week_scores(
@@ -119,10 +110,10 @@ def write_quarantine(quarantine: DataFrame, path: str) -> None:
 def write_scores(scores: DataFrame, path: str) -> None:
     """Replace the result table at ``path``, partitioned by week for pruned lookups.
 
-    Scores arrive hash-partitioned by location-week, so every task writes a
-    slice of each week and no single task holds a whole week.
+    Rows are rebalanced by week first, so a week is a few files of even size
+    and not one from every task.
     """
-    scores.select(*SCORES.fieldNames()).write.mode("overwrite").partitionBy("week_start").parquet(path)
+    scores.select(*SCORES.fieldNames()).hint("rebalance", "week_start").write.mode("overwrite").partitionBy("week_start").parquet(path)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -180,12 +171,12 @@ def run_strict_score_job(spark: SparkSession, menu: DataFrame, curves: DataFrame
 
 
 def score_job_strict(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, raise_on_invalid: bool = False
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, raise_on_invalid: bool = True
 ) -> DataFrame:
     """Strict scoring job over the tables of ``tables_dir``.
 
-    When a check fails nothing is written; the error is raised with
-    ``raise_on_invalid``, otherwise logged, and the result has no rows.
+    When a check fails nothing is written and the error is raised; without
+    ``raise_on_invalid`` it is logged instead and the result has no rows.
     """
     out_dir = out_dir or run_folder(spark, "score_job_strict")
     try:

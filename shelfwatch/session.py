@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
+    """The cluster's shared folder: ``spark.checkpoint.dir`` or what was set on the context.
+
+    A session on one machine may go without and then uses its warehouse folder; on a cluster that
+    folder can be on a local disk, so there a missing setting raises.
+    """
     conf = spark.sparkContext.getConf()
     for value in (
         conf.get("spark.checkpoint.dir", None),
@@ -17,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     ):
         if value:
             return value.rstrip("/")
+    if not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or pass an output folder")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwatch"
 
 

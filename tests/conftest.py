@@ -5,11 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str) -> str:
-    """Folder of one scale of the given tables; the root comes from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

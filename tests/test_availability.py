@@ -4,8 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from builders import WEEK, curves, flat_demand, menu, stock
-from conftest import data_dir
+from builders import WEEK, curves, data_dir, flat_demand, menu, stock
 from shelfwatch.operators import availability as AV
 from shelfwatch.operators import inputs
 from shelfwatch.plans import availability as P

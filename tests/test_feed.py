@@ -6,9 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import scores_of
+from builders import WEEK, curves, data_dir, flat_demand, menu, scores_of, stock
 from compare import spark_rows
-from conftest import data_dir
 from shelfwatch.functions import lists as L
 from shelfwatch.operators import feed as FD
 from shelfwatch.plans import feed as P
@@ -153,3 +152,17 @@ def test_stream_rescore_equals_full_rescore(spark, scratch_dir):
     source = _split_feed(spark, folder, os.path.join(scratch_dir, "feed"), parts=2)
     result = S.run_rescore_stream(spark, menu, curves, source, os.path.join(scratch_dir, "rs"), max_files_per_trigger=1)
     assert scores_of(result) == pytest.approx(scores_of(location_week_scores(menu, merged)), abs=1e-12)
+
+
+@pytest.mark.parametrize("repaired", [False, True])
+def test_merge_that_empties_a_week_leaves_no_stale_row(spark, scratch_dir, repaired):
+    """The only location of a week loses its score, or its quarantine row, with a correction."""
+    good, bad = "[0, 10079]", "[5, 10079]"
+    m = menu(spark, [("A", "p", 1, 100)])
+    new = good if repaired else bad
+    first = stock(1, {5: 1} if repaired else {0: 1})
+    c = curves(spark, [first, flat_demand(100)])
+    correction = feed_rows(spark, [(1, "inventory", "03.03.2025", new, "[1, 1]", T1)])
+    result = scores_of(P.run_incremental_rescore(spark, m, c, correction, scratch_dir))
+    assert list(result) == ([("A", WEEK)] if repaired else [])
+    assert spark.read.parquet(f"{scratch_dir}/quarantine_by_week").count() == (0 if repaired else 1)

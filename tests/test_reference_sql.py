@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_rows, spark_rows
-from conftest import data_dir
+from builders import data_dir
 from shelfwatch.plans import availability, reference_sql, reports, scoring
 
 CASES = [

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from builders import scores_of
-from conftest import data_dir
+from builders import data_dir, scores_of
 from shelfwatch.operators import results as R
 from shelfwatch.plans import io_jobs, results_jobs, scoring
 from shelfwatch.schemas import PUBLISHED_SCORES, SCORES
