@@ -28,6 +28,7 @@ WIDTH = 16
 ROUNDS = 2
 _SIDES = (-2, -1, 1, 2)
 _BATCH = 4096
+_STEP = 1024
 
 
 class Network:
@@ -142,9 +143,9 @@ def train(texts: DataFrame, classes: np.ndarray) -> Network:
                     known = of_cell.value[cells].astype(np.int64)
                     near = neighbours(known, words.text_of)
                     order = np.random.default_rng(len(known)).permutation(len(known))
-                    for at in range(0, len(known), _BATCH):
-                        some = order[at : at + _BATCH]
-                        own.learn(near[some], known[some], 0.5 * len(some) / _BATCH)
+                    for at in range(0, len(known), _STEP):
+                        some = order[at : at + _STEP]
+                        own.learn(near[some], known[some], 0.5 * len(some) / _STEP)
                     seen += len(known)
             if seen:
                 vector = np.append(own.parameters.astype(np.float64) * seen, seen)

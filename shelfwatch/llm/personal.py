@@ -31,7 +31,7 @@ STRICT = {
 }
 #: Candidates that need the labelers' votes.
 LOOSE = {
-    "local_phone": r"(?<![0-9+.-])(?<![0-9][\x20)])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+    "local_phone": r"(?<![0-9+.(-])(?<![0-9][\x20)])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "spelled_email": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{2,64}(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z]{2,10}){1,3}",
