@@ -101,6 +101,10 @@ def mix(
 
 
 def mixed(docs: DataFrame, levels: Mapping[str, str], **options: object) -> DataFrame:
-    """``docs`` as ``mix`` takes them: each document as many times as it has copies."""
-    taken = mix(docs, levels, **options).select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    """``docs`` as ``mix`` takes them: each document as many times as it has copies.
+
+    Rows that repeat an id are all taken as often as the one taken most.
+    """
+    copies = mix(docs, levels, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
     return docs.join(taken, "doc_id").select(docs.columns)

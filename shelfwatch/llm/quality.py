@@ -95,30 +95,33 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = 10, min_le
     A document fails the basic rules with fewer than 20 words, or with more than 30 % of its words
     in repeated windows of 8 words.  It is depleted if common lines of its host hold more than
     ``1 - min_left`` of the characters in its different lines.  ``docs`` needs ``doc_id``, ``text``
-    and the column ``host``; other columns are ignored.  Null texts are empty, a null host is a
-    host of its own, and rows without an id are judged by the basic rules alone.
+    and the column ``host``; other columns are ignored.  Null texts are empty and a null host is a
+    host of its own.  Every row is judged on its own, also where ids repeat or are null.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``share_left`` and ``kept``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    measured = measure(docs, host).checkpoint()
-    lines = measured.select("doc_id", "host", "document", F.inline("lines"))
+    measured = measure(docs, host).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    lines = measured.select("row", "host", "document", F.inline("lines"))
     common = common_lines(lines, max_documents).withColumn("common", F.lit(True))
-    held = lines.where("doc_id is not null").join(common, ["host", "line"]).groupBy("doc_id").agg(F.sum("n").alias("common_chars"))
+    held = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("n").alias("common_chars"))
     total = F.greatest(F.col("word_chars"), F.lit(1))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         measured.drop("host", "document", "lines")
-        .join(held, "doc_id", "left")
+        .join(held, "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("share_left", 1 - F.coalesce("common_chars", F.lit(0)) / total)
         .withColumn("kept", ~failed & (F.col("share_left") >= min_left))
-        .drop("common_chars")
+        .drop("row", "common_chars")
     )
 
 
 def keep_good(docs: DataFrame, host: str = "source", max_documents: int = 10, min_left: float = 0.3) -> DataFrame:
-    """``docs`` without the documents that ``judge`` rejects."""
-    rejected = judge(docs, host, max_documents, min_left).where("not kept and doc_id is not null").select("doc_id")
+    """``docs`` without the documents that ``judge`` rejects.
+
+    Rows without an id stay, and so do rows that share an id with a good one.
+    """
+    rejected = judge(docs, host, max_documents, min_left).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)

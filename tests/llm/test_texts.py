@@ -140,6 +140,17 @@ def test_common_lines_reject_depleted_documents_but_not_copies(spark):
     assert kept == {*range(20, 35), *range(100, 140)}
 
 
+def test_repeated_rows_do_not_add_up(spark):
+    """Made-up texts of which half is a common line; each row stands there three times."""
+    licence = " ".join(f"licence{k}" for k in range(20))
+    own = [" ".join(f"own{i}x{k}" for k in range(20)) for i in range(40)]
+    rows = [(i, f"{licence}\n{own[i]}", "s") for i in range(40)] * 3 + [(None, "short", "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert quality.keep_good(docs).count() == 121
+    assert {round(r.share_left, 1) for r in quality.judge(docs).where("n_words > 1").collect()} == {0.4}
+    assert mixing.mixed(docs, {"origin": "source"}, max_epochs=1).where("doc_id is not null").count() <= 120
+
+
 def test_personal_data(spark, docs, nothing):
     text = "é a@b.com_x@y.org 1.2.3.4.5.6.7.8 999.1.1.1 +1 (234) 555-0000, 4111 1111-1111 1111 call 4111111111111112"
     odd = spark.createDataFrame([(1, text, "x"), (2, None, "x"), (3, "a@b.c " * 700 + "9" * 5000, "x")], "doc_id bigint, text string, spans string")
