@@ -143,11 +143,12 @@ def test_common_lines_reject_depleted_documents_but_not_copies(spark):
 def test_repeated_rows_do_not_add_up(spark):
     """Made-up texts of which half is a common line; each row stands there three times."""
     licence = " ".join(f"licence{k}" for k in range(20))
-    own = [" ".join(f"own{i}x{k}" for k in range(20)) for i in range(40)]
+    draw = random.Random(2)
+    own = [" ".join("".join(draw.choices("abcdefgh", k=8)) for _ in range(20)) for _ in range(40)]
     rows = [(i, f"{licence}\n{own[i]}", "s") for i in range(40)] * 3 + [(None, "short", "s")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     assert quality.keep_good(docs).count() == 121
-    assert {round(r.share_left, 1) for r in quality.judge(docs).where("n_words > 1").collect()} == {0.4}
+    assert {round(r.share_left, 1) for r in quality.judge(docs).where("n_words > 1").collect()} == {0.5}
     assert mixing.mixed(docs, {"origin": "source"}, max_epochs=1).where("doc_id is not null").count() <= 120
 
 
