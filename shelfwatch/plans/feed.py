@@ -38,8 +38,12 @@ def feed_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_feed_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``<out_dir>/failures`` and ``<out_dir>/versions``; return the stored versions."""
-    decoded = FD.decoded(feed)
+    """Write ``<out_dir>/failures`` and ``<out_dir>/versions``; return the stored versions.
+
+    Decoded rows are staged in ``<out_dir>/decoded``, so the feed is parsed once for both.
+    """
+    FD.decoded(feed).write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded")
     decoded.where(F.col("reason").isNotNull()).select("curve_id", "loaded_at", "reason").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/failures")
@@ -178,13 +182,20 @@ def incremental_rescore(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
 
 
-def corrections_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score before and after the feed's corrections for every touched location-week."""
+def corrections_impact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score before and after the feed's corrections for every touched location-week.
+
+    Current versions, merged curves and touched location-weeks are stored first, since both scores need them.
+    """
+    out_dir = out_dir or run_folder(spark, "corrections_impact")
     menu = tables.menu_days(spark, tables_dir)
     curves = tables.curves(spark, tables_dir)
-    latest = FD.latest_versions(FD.ingest(tables.curve_feed(spark, tables_dir)))
-    merged = FD.merge_versions(curves, latest)
-    touched = FD.touched_keys(menu, curves, merged, latest)
+    feed = tables.curve_feed(spark, tables_dir)
+    FD.latest_versions(FD.ingest(feed)).write.mode("overwrite").parquet(f"{out_dir}/latest")
+    latest = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{out_dir}/latest")
+    merged = run_curve_merge(spark, curves, feed, f"{out_dir}/curves", latest)
+    FD.touched_keys(menu, curves, merged, latest).write.mode("overwrite").parquet(f"{out_dir}/touched")
+    touched = spark.read.schema("location string, week_start date").parquet(f"{out_dir}/touched")
     before = scoring.location_week_scores(menu, curves, only=touched).withColumnRenamed("qos", "qos_before")
     after = scoring.location_week_scores(menu, merged, only=touched).withColumnRenamed("qos", "qos_after")
     return before.join(after, KEY, "full").select(*KEY, "qos_before", "qos_after")
