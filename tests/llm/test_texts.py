@@ -233,3 +233,33 @@ def test_scores_prefer_word_order_of_the_corpus(spark, docs, nothing):
     odd = {r.doc_id: (r.n_words, r.log_likelihood, r.per_word) for r in likelihood.score_texts(docs).collect()}
     assert len(odd) == len(TEXTS) and odd[60] == (0, 0.0, None)
     assert likelihood.score_texts(nothing).count() == 0
+
+
+def test_every_word_has_a_probability_of_its_own(spark):
+    """Made-up words, two of which have hashes that agree in the last 18 bits; one is frequent, one rare."""
+    import pyarrow as pa
+
+    names = [f"w{i}" for i in range(4000)]
+    cells, pair = {}, None
+    for name, cell in zip(names, (Words(pa.array([" ".join(names)]), NOT_SPACE).hashes() & np.uint64((1 << 18) - 1)).tolist(), strict=True):
+        pair = pair or (cell in cells and (cells[cell], name)) or None
+        cells[cell] = name
+    rows = [(0, pair[0]), (1, pair[1]), (2, " ".join([pair[0]] * 500)), (3, " ".join(name for name in names if name != pair[1]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.per_word for r in likelihood.score_texts(docs).collect()}
+    assert got[0] > got[1] + 2
+    assert likelihood.word_counts(docs).count() == 4000
+    assert likelihood.class_count(10**8) > likelihood.class_count(10**6) > likelihood.class_count(10**4)
+
+
+def test_chances_add_up_to_one():
+    """All words, with counts at hand or joined later, share a probability of 1."""
+    counts = np.sort(np.random.default_rng(0).integers(1, 90, 5000))[::-1]
+    words = np.random.default_rng(1).integers(-(2**62), 2**62, 5000)
+    vocabulary = likelihood.Vocabulary(words[:600], counts[:600], np.bincount(words % 8, counts, 8))
+    classes, share, known = vocabulary.look_up(words)
+    network = likelihood.Network(vocabulary.totals)
+    near = likelihood.neighbours(classes, np.zeros(5000), 128)
+    network.learn(near, classes)
+    chance = share + np.where(known, 0, np.log(counts)) + network.log_chance(np.repeat(near[7:8], 5000, axis=0), classes)
+    assert np.exp(chance).sum() == pytest.approx(1, abs=1e-3)
