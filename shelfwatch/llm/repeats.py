@@ -40,14 +40,28 @@ class Symbols:
     def __init__(self, name: np.ndarray, width: np.ndarray, text: np.ndarray, low: np.ndarray, high: np.ndarray):
         self.name, self.width, self.text, self.low, self.high = name, width, text, low, high
 
-    def join_runs(self) -> Symbols:
-        """Make each run of one name one symbol; both neighbours decide where it ends."""
+    def join_runs(self, words: np.ndarray) -> Symbols:
+        """Make each run of one name one symbol; both neighbours decide where it ends.
+
+        A neighbour that differs in the word next to the run has another name.  Only if that word is
+        as in the run's own symbol, all that decides the neighbour decides the run too.
+        """
         new = np.append(True, (self.name[1:] != self.name[:-1]) | (self.text[1:] != self.text[:-1]))
         first = np.flatnonzero(new)
         count = np.diff(np.append(first, len(new)))
         last = first + count - 1
         name = np.where(count > 1, mix(self.name[first] + count.astype(np.uint64) * _RUN), self.name[first])
-        return Symbols(name, np.add.reduceat(self.width, first), self.text[first], self.low[first] - 1, self.high[last] + 1)
+        width = np.add.reduceat(self.width, first)
+        end = np.cumsum(width)
+        begin = end - width
+        low, high = self.low[first] - 1, self.high[last] + 1
+        # Places between two runs of one text whose words leave it open if the names are equal.
+        inner = self.text[first[1:]] == self.text[last[:-1]]
+        after = np.flatnonzero(inner & (words[begin[1:]] == words[begin[:-1]]))
+        before = np.flatnonzero(inner & (words[end[:-1] - 1] == words[end[1:] - 1])) + 1
+        high[after] = np.maximum(high[after], self.high[first[after + 1]])
+        low[before] = np.minimum(low[before], self.low[last[before - 1]])
+        return Symbols(name, width, self.text[first], low, high)
 
     def join_pairs(self, round_: int) -> Symbols:
         """Make each left symbol and the right one after it one symbol."""
@@ -79,7 +93,7 @@ def window_symbols(words: np.ndarray, text: np.ndarray, window: int, rounds: int
     at = np.arange(len(words))
     symbols = Symbols(words, np.ones(len(words), dtype=np.int64), text, at, at + 1)
     for round_ in range(rounds):
-        symbols = symbols.join_runs().join_pairs(round_)
+        symbols = symbols.join_runs(words).join_pairs(round_)
     # Each round made a symbol depend on a word more at either side; these make its name rarer.
     name, start = symbols.name, np.cumsum(symbols.width) - symbols.width
     for i in range(rounds):

@@ -57,6 +57,20 @@ def test_equal_windows_have_equal_symbols():
         assert seen.setdefault(tuple(stream[at : at + 5]), (whole[at], symbols[at])) == (whole[at], symbols[at])
 
 
+@pytest.mark.parametrize("different", [2, 3])
+def test_equal_long_windows_of_few_words_have_equal_symbols(different):
+    """Passages of 13 words, each with other words around it, as in tables of numbers."""
+    draw = np.random.default_rng(different)
+    for _ in range(40):
+        names = draw.integers(0, 2**63, different, dtype=np.uint64)
+        passages = names[draw.integers(0, different, (60, 13))]
+        around = names[draw.integers(0, different, (60, 30, 2, 8))]
+        stream = np.concatenate([around[:, :, 0], np.repeat(passages[:, None], 30, axis=1), around[:, :, 1]], axis=2)
+        _, symbols = repeats.window_symbols(stream.ravel(), np.arange(stream.size) // 29, 13)
+        found = np.append(symbols, np.zeros(12, dtype=np.uint64)).reshape(60, 30, 29)[:, :, 8]
+        assert (found == found[:, :1]).all()
+
+
 def test_repeats_are_removed_from_later_documents(docs, nothing):
     seen, want = set(), {}
     for i, text in enumerate(TEXTS):
