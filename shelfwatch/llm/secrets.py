@@ -4,6 +4,7 @@ Beside assignments, access keys and hex keys of a fixed form, every long run of
 searched with a sliding window.  Counts of the characters in the window are updated as it moves, and
 with them its Shannon entropy; the limit depends on the classes of characters that occur.  Strings
 that look random but are public, such as UUIDs or checksums named as such, are on an allow-list.
+Long runs of letters count only if their letters are not as frequent as those of words.
 """
 
 from __future__ import annotations
@@ -24,19 +25,32 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Order of kinds at one start.
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: Bits per character that a window must reach, by the classes of characters in the run.  Runs
-#: without a digit are words.
-LIMITS = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[0-9a-z_=-]+|[0-9A-Z_=-]+"), 3.6), (re.compile(r".+"), 3.8))
+_LETTERS = re.compile(r"[A-Za-z]{20,}")
+
+#: Bits per character that a window must reach, by the classes of characters in the run.
+LIMITS = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[a-z]+|[A-Z]+"), 3.2), (re.compile(r"[A-Za-z]+"), 3.6), (re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[0-9a-z_=-]+|[0-9A-Z_=-]+"), 3.6), (re.compile(r".+"), 3.8))
 
 #: Public strings of high entropy: the string itself, or the text just before it.
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[0-9]+[-_/])+[0-9]+|(?:[A-Za-z]*[-_/=+])*[A-Za-z]*[0-9]{0,4}")
 ALLOWED_AFTER = re.compile(r"(?:sha(?:1|256|384|512)|md5|commit|checksum|digest|etag|integrity)[\x20:=\"'-]{0,4}$", re.IGNORECASE)
 
 
+_ALPHABET = "abcdefghijklmnopqrstuvwxyz"
+
+#: About how many of 1,000 letters of European prose are an a, a b and so on.
+_FREQUENT = dict(zip(_ALPHABET, (80, 15, 32, 42, 140, 14, 20, 30, 75, 3, 8, 42, 28, 80, 62, 22, 3, 68, 68, 75, 42, 12, 12, 2, 10, 6), strict=True))
+
+
+def like_words(letters: str) -> bool:
+    """Whether letters are more likely from words than drawn at random; the alphabet counts as words."""
+    letters = letters.lower()
+    return letters in _ALPHABET * 3 or sum(math.log(_FREQUENT[c] * 26 / 1000) for c in letters) > 0
+
+
 def random_spans(run: str, window: int = 20) -> list[tuple[int, int]]:
     """Parts of a run that windows of high entropy cover."""
     limit = next(limit for form, limit in LIMITS if form.fullmatch(run))
-    if limit == math.inf or not re.search(r"[0-9]", run):
+    if limit == math.inf:
         return []
     weight = [0.0, *(c * math.log2(c) for c in range(1, window + 1))]
     counts: dict[str, int] = {}
@@ -68,9 +82,12 @@ def secrets_in(text: str) -> list[tuple[int, int, int]]:
     for run in _RUN.finditer(text):
         while at < len(taken) and taken[at][1] <= run.start():
             at += 1
-        if at < len(taken) and taken[at][0] < run.end() or ALLOWED.fullmatch(run[0]) or ALLOWED_AFTER.search(text, max(0, run.start() - 24), run.start()):
+        if at < len(taken) and taken[at][0] < run.end() or ALLOWED_AFTER.search(text, max(0, run.start() - 24), run.start()):
             continue
-        found += [(run.start() + a, 3, run.start() + b) for a, b in random_spans(run[0])]
+        parts = [(run.start(), run[0])]
+        if ALLOWED.fullmatch(run[0]):
+            parts = [(m.start(), m[0]) for m in _LETTERS.finditer(text, run.start(), run.end()) if not like_words(m[0])]
+        found += [(start + a, 3, start + b) for start, part in parts for a, b in random_spans(part)]
     return sorted(found)
 
 

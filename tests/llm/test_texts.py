@@ -196,6 +196,13 @@ def test_secrets(docs, nothing):
     assert secrets.find_secrets(docs).where(F.size("spans") > 0).count() == 0 and secrets.find_secrets(nothing).count() == 0
 
 
+def test_secrets_of_letters_only():
+    """Made-up keys between long words and names."""
+    keys = ["ZkQwLmXvRtYbNcHdJpGs", "qzxvkjwpfhtmgbrnlcdyqk"]
+    text = f"{keys[0]} getUserAccountInformation {keys[1]} Rechtsschutzversicherungsgesellschaften src/main/resources/templates abcdefghijklmnopqrstuvwxyz"
+    assert [text[a:b] for a, _, b in secrets.secrets_in(text)] == keys
+
+
 def test_page_text(spark):
     rows = [
         (1, "http://a.de/x", "<header><h1>Site</h1></header><article><h1>T &amp; x</h1><p>Hello <b>wor</b>ld<p>next&nbsp;one<div class=comments><p>no</div><form>no</form></article><footer>no</footer>"),
