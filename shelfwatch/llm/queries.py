@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import decontaminate, likelihood, mixing, pages, personal, quality, repeats, secrets, simhash, urls
+from shelfwatch.llm import bpe, decontaminate, likelihood, mixing, pages, personal, quality, repeats, secrets, simhash, urls
 
 #: Hosts and paths judged by hand.
 URL_RULES = (
@@ -113,3 +113,18 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of each document under a model of all documents."""
     return likelihood.score_texts(table(spark, tables_dir, "documents"))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Number and digests of each document's tokens and of the text they decode to.
+
+    ``ranks_file`` defaults to the vocabulary for many languages in the folder ``TOKENIZER_DIR``.
+    """
+    ranks = bpe.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = bpe.decode_tokens(bpe.encode_texts(table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.expr("bigint(octet_length(ids) / 4)").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -28,6 +28,9 @@ ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 AS_IS = np.arange(256)
 LOWER = AS_IS + 32 * ((AS_IS >= 0x41) & (AS_IS <= 0x5A))
 
+#: Turns A-Z to a-z and ASCII characters other than letters and digits to spaces.
+_PLAIN = np.where(ALNUM, LOWER, 0x20).astype(np.uint8).tobytes()
+
 _BYTE_VALUES = np.random.default_rng(20250303).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
 
@@ -52,6 +55,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def plain_words(text: bytes | None) -> Iterator[list[bytes]]:
+    """Lower-cased runs of ASCII letters, digits and all non-ASCII characters of a UTF-8 text.
+
+    They come in lists of about ``SLICE_BYTES``; a null or empty text gives none.
+    """
+    text = (text or b"").translate(_PLAIN)
+    at = 0
+    while at < len(text):
+        to = text.find(b" ", at + SLICE_BYTES)
+        to = len(text) if to < 0 else to
+        words = text[at:to].split()
+        if words:
+            yield words
+        at = to
+
+
 class Words:
     """Words of several texts: byte spans in ``data`` and, per text, the range of its words."""
 
