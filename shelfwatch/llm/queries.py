@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import bpe, decontaminate, likelihood, mixing, pages, personal, quality, repeats, secrets, simhash, urls
+from shelfwatch.llm import bpe, decontaminate, likelihood, mixing, pages, personal, quality, repeats, resampling, search, secrets, simhash, urls
 
 #: Hosts and paths judged by hand.
 URL_RULES = (
@@ -128,3 +128,13 @@ def byte_tokens(spark: SparkSession, tables_dir: str, ranks_file: str | None = N
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark."""
+    return resampling.draw_like(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
