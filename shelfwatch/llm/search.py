@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.tokens import plain_words
 from shelfwatch.operators.results import lowest_per_group
-from shelfwatch.session import run_folder
+from shelfwatch.session import ensure_checkpoint_dir
 
 #: Documents in a block, on average, and cells (documents times terms) in a segment.
 _BLOCK = 16
@@ -127,9 +127,8 @@ def term_counts(docs: DataFrame, queries: Queries) -> DataFrame:
 def _search(docs: DataFrame, items: DataFrame, k: int) -> DataFrame:
     spark = docs.sparkSession
     queries = Queries([(row[0], row[1]) for row in items.collect()])
-    path = run_folder(spark, "term_counts")
-    term_counts(docs, queries).write.parquet(path)
-    counted = spark.read.schema("doc_id bigint, n_terms bigint, terms array<int>, counts array<int>").parquet(path)
+    ensure_checkpoint_dir(spark)
+    counted = term_counts(docs, queries).checkpoint()  # keeps as many parts as the texts have
     total = counted.where("n_terms > 0").agg(F.count("*").alias("docs"), F.sum("n_terms").alias("terms")).first()
     holding = np.zeros(len(queries.terms), dtype=np.int64)
     rows = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()  # one row per term asked
