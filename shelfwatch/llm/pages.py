@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.tokens import NOT_SPACE, Words, sequence_hashes
+from shelfwatch.llm.tokens import NOT_SPACE, Words, mix, sequence_hashes, slices
 from shelfwatch.llm.urls import url_parts
-from shelfwatch.session import ensure_checkpoint_dir
+from shelfwatch.session import run_folder
 
 #: Elements without text of the page, and elements that surround its main text.
 _NO_TEXT = frozenset("script style noscript template svg math iframe object select button textarea title head".split())
@@ -106,60 +106,70 @@ def blocks(html: str | None) -> list[tuple[str, bool, bool]]:
     return parser.found
 
 
+def _parts(html: str | None) -> tuple[list[tuple[str, bool]], str]:
+    """Blocks of a page outside surroundings, as (text, in an article), and all text outside articles."""
+    found = [(text, in_article) for text, in_article, around in blocks(html) if not around]
+    return found, "\n".join(text for text, in_article in found if not in_article)
+
+
 def extract_text(pages: DataFrame, run: int = 8) -> DataFrame:
     """Main text of every page: blocks joined by an empty line; empty if there is none.
 
-    Surroundings named by the markup are left out.  A page with an article keeps the article's other
-    blocks.  A page without one keeps all tokens that no substring of ``run`` or more tokens covers
-    which other pages of the host have too.  ``pages`` needs ``page_id``, ``url`` and ``html``; other
-    columns are ignored.  Null html is empty, null URLs share one host, and repeated rows stay;
-    rows that repeat an id are one page when repeats are counted.
+    Surroundings named by the markup are left out, and blocks of an article are kept.  Other blocks lose
+    the tokens that a substring of ``run`` or more tokens covers which other pages of the host have too.
+    On a page with an article they must then have ``run`` tokens left to be kept.  ``pages`` needs
+    ``page_id``, ``url`` and ``html``; other columns are ignored.  Null html is empty, null URLs share
+    one host, and repeated rows stay; rows that repeat an id are one page when repeats are counted.
+
+    Pages are parsed once to find repeats and again to cut the text, so that only hashes are stored.
 
     Returns ``page_id``, ``url``, ``text``.
     """
-    ensure_checkpoint_dir(pages.sparkSession)
-    kind = "page_id bigint, url string, host string, main array<string>, open array<string>"
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            main, other = [], []
-            for html in batch.column("html"):
-                found = [block for block in blocks(html.as_py()) if not block[2]]
-                article = any(in_article for _, in_article, _ in found)
-                main.append([text for text, in_article, _ in found if in_article])
-                other.append([] if article else [text for text, _, _ in found])
-            lists = [pa.array(x, pa.list_(pa.string())) for x in (main, other)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("page_id", "url", "host")), *lists], names=["page_id", "url", "host", "main", "open"])
-
-    host = url_parts(F.col("url"))[0].alias("host")
-    parsed = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), host, F.col("html").cast("string")).mapInArrow(cut, kind)
-    parsed = parsed.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    spark = pages.sparkSession
+    folder = run_folder(spark, "page_texts")
+    named = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"))
+    named = named.withColumns({"host": F.xxhash64(url_parts(F.col("url"))[0]), "row": F.xxhash64("page_id", "url", "html")})
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words(pa.array(["\n".join(x) for x in batch.column("open").to_pylist()], pa.string()), NOT_SPACE)
-            classes, text = sequence_hashes(words.hashes(), run), words.text_of
-            inside = np.flatnonzero(text[: len(classes)] == text[run - 1 :]) if len(classes) else np.empty(0, dtype=np.int64)
-            of = pa.array(text[inside])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host").take(of), pa.array(classes[inside].view(np.int64)), batch.column("page_id").take(of), batch.column("row").take(of), pa.array((inside - words.offsets[text[inside]]).astype(np.int32))],
-                names=["host", "class", "page_id", "row", "start"],
-            )
+            for part in slices(batch, "html"):
+                words = Words(pa.array([_parts(html.as_py())[1] for html in part.column("html")], pa.string()), NOT_SPACE)
+                classes, text = sequence_hashes(words.hashes(), run), words.text_of
+                inside = np.flatnonzero(text[: len(classes)] == text[run - 1 :]) if len(classes) else np.empty(0, dtype=np.int64)
+                page = text[inside]
+                hosts = part.column("host").to_numpy().view(np.uint64)[page]
+                starts = (inside - words.offsets[page]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mix(classes[inside] ^ mix(hosts)).view(np.int64)), part.column("page_id").take(pa.array(page)), part.column("row").take(pa.array(page)), pa.array(starts)],
+                    names=["class", "page_id", "row", "start"],
+                )
 
     def unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for main, other, starts in zip(batch.column("main").to_pylist(), batch.column("open").to_pylist(), batch.column("starts").to_pylist(), strict=True):
-                covered = {start + i for start in starts or () for i in range(run)}
-                at, kept = 0, list(main)
-                for block in other:
-                    tokens = re.findall(r"[^\x20\x09-\x0D]+", block)
-                    kept.append(" ".join(token for i, token in enumerate(tokens, at) if i not in covered) if covered else block)
-                    at += len(tokens)
-                texts.append("\n\n".join(text for text in kept if text))
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
-
-    places = parsed.where(F.size("open") > 0).select("host", "page_id", "row", "open").mapInArrow(suffixes, "host string, class bigint, page_id bigint, row bigint, start int")
-    repeated = places.groupBy("host", "class").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").select("host", "class")
-    starts = places.join(repeated, ["host", "class"]).groupBy("row").agg(F.collect_list("start").alias("starts"))
-    return parsed.join(starts, "row", "left").select("page_id", "url", "main", "open", "starts").mapInArrow(unique, "page_id bigint, url string, text string")
+            for part in slices(batch, "html"):
+                texts = []
+                for html, starts in zip(part.column("html"), part.column("starts").to_pylist(), strict=True):
+                    found, _ = _parts(html.as_py())
+                    least = run if any(in_article for _, in_article in found) else 1
+                    covered = {start + i for start in starts or () for i in range(run)}
+                    at, kept = 0, []
+                    for text, in_article in found:
+                        if not in_article:
+                            tokens = re.findall(r"[^\x20\x09-\x0D]+", text)
+                            own = [token for i, token in enumerate(tokens, at) if i not in covered]
+                            at += len(tokens)
+                            text = "" if len(own) < least else text if len(own) == len(tokens) else " ".join(own)
+                        kept.append(text)
+                    texts.append("\n\n".join(filter(None, kept)))
+                yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+
+    places = named.mapInArrow(suffixes, "class bigint, page_id bigint, row bigint, start int")
+    repeated = places.groupBy("class").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
+    repeated.select("class").write.parquet(f"{folder}/classes")
+    repeated = spark.read.schema("class bigint").parquet(f"{folder}/classes")
+    cut = named.withColumn("starts", F.lit(None).cast("array<int>"))
+    if not repeated.isEmpty():
+        # Stored, so that the planner knows if the places are few enough to leave the pages where they are.
+        places.join(repeated, "class").groupBy("row").agg(F.collect_set("start").alias("starts")).write.parquet(f"{folder}/places")
+        cut = named.join(spark.read.schema("row bigint, starts array<int>").parquet(f"{folder}/places"), "row", "left")
+    return cut.select("page_id", "url", "html", "starts").mapInArrow(unique, "page_id bigint, url string, text string")

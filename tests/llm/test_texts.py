@@ -217,6 +217,20 @@ def test_page_text(spark):
     assert pages.extract_text(df.where("false")).count() == 0
 
 
+def test_text_outside_an_article_is_judged_by_the_host(spark):
+    """A story in a div beside a teaser in an article is kept; a notice that the host repeats is not."""
+    notice = "<div>we use small files to make this site work for you and others</div>"
+    story = "once there was a made up page whose story stood in a plain block"
+    rows = [(i, "http://a.de/", f"{notice}<div>by me</div><div>{story} {i}</div><article>read more</article><p>the end") for i in range(3)]
+    rows.append((3, "http://b.de/", rows[0][2]))
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found[3] == f"{notice[5:-6]}\n\n{story} 0\n\nread more"
+    assert {found[i] for i in range(3)} == {"read more"}
+    rows = [(i, url, html.replace(story, " ".join(f"{word}{i}" for word in story.split()))) for i, url, html in rows]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found[1].split("\n\n")[0].startswith("once1 there1") and found[1].endswith("read more") and "files" not in found[1]
+
+
 def test_urls(spark):
     rules = [urls.Rule("block", "net"), urls.Rule("allow", "example.net", "/en/")]
     rows = [("http://A.example.NET/en/1?x", None), ("http://example.net", None), ("http://b.net/en/", None), (None, None), ("x", None)]
