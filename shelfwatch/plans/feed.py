@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import checks
 from shelfwatch.operators import feed as FD
+from shelfwatch.operators import versions
 from shelfwatch.plans import scoring
 from shelfwatch.schemas import CURVES, KEY, QUARANTINE, SCORES
 from shelfwatch.session import run_folder
@@ -199,3 +200,9 @@ def corrections_impact(spark: SparkSession, tables_dir: str, out_dir: str | None
     before = scoring.location_week_scores(menu, curves, only=touched).withColumnRenamed("qos", "qos_before")
     after = scoring.location_week_scores(menu, merged, only=touched).withColumnRenamed("qos", "qos_after")
     return before.join(after, KEY, "full").select(*KEY, "qos_before", "qos_after")
+
+
+def score_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every score that the deliveries of the feed made known, with the load times at which it was current."""
+    stored = run_feed_ingest(spark, tables.curve_feed(spark, tables_dir), out_dir or run_folder(spark, "score_versions"))
+    return versions.score_versions(tables.menu_days(spark, tables_dir), tables.curves(spark, tables_dir), stored)
