@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import timeline as TL
+from shelfwatch.functions import arrays as A
+from shelfwatch.operators.inputs import canonical_name
 from shelfwatch.schemas import KEY
 
-# Product categories recognised from words in the product name, first match
-# wins; anything else is a main dish.
-CATEGORY_WORDS = {
-    "breakfast": ["muffin", "müesli", "muesli", "parfait", "frittata", "porridge", "granola"],
-    "drink": ["smoothie", "juice", "coffee", "tea", "lemonade"],
-    "dessert": ["cheesecake", "cake", "brownie", "pudding", "mousse", "cookie"],
-    "salad": ["salad"],
-}
-DEFAULT_CATEGORY = "main"
+#: Category of products that the category table does not list.
+UNLISTED = "uncategorised"
 
 
 def censoring_corrected(tl: DataFrame, floor: float = 0.1) -> DataFrame:
@@ -54,35 +48,50 @@ def censoring_corrected(tl: DataFrame, floor: float = 0.1) -> DataFrame:
     )
 
 
-def product_popularity(menu: DataFrame) -> DataFrame:
-    """(week_start, product, weight): menu days of the product across the network in each week."""
-    return (
-        menu.where(F.col("date").isNotNull() & F.col("product").isNotNull())
-        .select("location", "product", "date")
-        .distinct()
-        .groupBy(F.to_date(F.date_trunc("week", "date")).alias("week_start"), "product")
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
+def product_popularity(sales: DataFrame) -> DataFrame:
+    """(week_start, product, weight): units of the product sold across the network in each week.
+
+    A single location's sales would say little of products that were sold out there.  Spellings that
+    differ only in case or outer white space are one product, and records without units are ignored.
+    """
+    known = sales.where("product is not null and week_start is not null and units_sold is not null")
+    return known.groupBy("week_start", canonical_name("product").alias("product")).agg(F.sum("units_sold").cast("double").alias("weight"))
 
 
 def with_weights(stock: DataFrame, weights: DataFrame) -> DataFrame:
-    """Stock curves with their product's weight for the week (1 where the product has none).
+    """Stock curves with their product's weight for the week.
 
-    One product can be on nearly every menu, so weights meet slim rows without
-    arrays first and reach the curves by location and curve id.
+    A product without one weighs as much as the week's average product, and 1 in a week without weights.
+    One product can be on nearly every menu, so weights meet slim rows without arrays first and reach
+    the curves by location and curve id.
     """
     curve = [*KEY, "product", "inventory_curve_id"]
-    weighted = stock.select(*curve).where("product is not null").distinct().join(weights, ["week_start", "product"])
-    return stock.join(weighted.select(*curve, "weight"), curve, "left").withColumn(
-        "weight", F.coalesce(F.col("weight"), F.lit(1.0))
-    )
+    weights = weights.select("week_start", canonical_name("product").alias("name"), "weight")
+    average = weights.groupBy("week_start").agg(F.avg("weight").alias("average"))
+    slim = stock.select(*curve).where("product is not null").distinct().withColumn("name", canonical_name("product"))
+    weighted = slim.join(weights, ["week_start", "name"]).select(*curve, "weight")
+    return stock.join(weighted, curve, "left").join(average, "week_start", "left").withColumn(
+        "weight", F.coalesce("weight", "average", F.lit(1.0))
+    ).drop("average")
+
 
+def with_categories(stock: DataFrame, categories: DataFrame) -> DataFrame:
+    """Stock curves with the ``category`` of their product.
 
-def product_category(product: str = "product") -> F.Column:
-    """Category of a product from the words of its name."""
-    name = F.lower(F.col(product))
-    expr = None
-    for category, words in CATEGORY_WORDS.items():
-        cond = name.rlike(rf"(?U)\b(?:{'|'.join(words)})s?\b")
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return expr.otherwise(F.lit(DEFAULT_CATEGORY))
+    A product in several categories counts in the first by code point; one that is not listed in any
+    spelling is ``UNLISTED``.
+    """
+    first = categories.where("product is not null").groupBy(canonical_name("product").alias("name")).agg(F.min("category").alias("category"))
+    named = stock.withColumn("name", canonical_name("product")).join(first, "name", "left")
+    return named.withColumn("category", F.coalesce("category", F.lit(UNLISTED))).drop("name")
+
+
+def category_demand(curves: DataFrame) -> DataFrame:
+    """(location, week_start, category, knots): the demand curve of each category.
+
+    Damaged curves are left out: those that do not span the week, repeat a minute, have arrays of
+    different lengths or lack an end value.  Of several sound ones the one with the smallest id counts.
+    """
+    damaged = A.bad_endpoints("x") | (A.size0("x") != A.size0("y")) | (A.repeated_minutes("x") > 0) | A.missing_end_value("x", "y")
+    sound = curves.where(~F.coalesce(damaged, F.lit(True)))
+    return sound.groupBy(*KEY, "category").agg(F.min_by(A.clean_knots("x", "y"), "category_curve_id").alias("knots"))

@@ -68,6 +68,34 @@ PUBLISHED_SCORES = T.StructType(
     ]
 )
 
+PRODUCT_SALES = T.StructType(
+    [
+        T.StructField("sales_id", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("week_start", T.DateType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("units_sold", T.LongType()),
+    ]
+)
+
+PRODUCT_CATEGORIES = T.StructType(
+    [
+        T.StructField("product", T.StringType()),
+        T.StructField("category", T.StringType()),
+    ]
+)
+
+CATEGORY_CURVES = T.StructType(
+    [
+        T.StructField("category_curve_id", T.LongType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("week_start", T.DateType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("x", T.ArrayType(T.IntegerType())),
+        T.StructField("y", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 SCORES = T.StructType(
     [
         T.StructField("location", T.StringType()),
@@ -89,6 +117,9 @@ TABLES = {
     "curves": CURVES,
     "curve_feed": CURVE_FEED,
     "published_scores": PUBLISHED_SCORES,
+    "product_sales": PRODUCT_SALES,
+    "product_categories": PRODUCT_CATEGORIES,
+    "category_curves": CATEGORY_CURVES,
 }
 
 

@@ -29,3 +29,15 @@ def curve_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "published_scores")
+
+
+def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "product_sales")
+
+
+def product_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "product_categories")
+
+
+def category_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "category_curves")
