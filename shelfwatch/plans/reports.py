@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import levels
 from shelfwatch.operators import checks, inputs, menu, results
 from shelfwatch.plans.scoring import location_week_scores
 from shelfwatch.sources import tables
@@ -193,3 +194,8 @@ def compact_curves(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     compacted = inputs.compact_curves(tables.curves(spark, tables_dir))
     compacted.write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(compacted.schema).parquet(out_dir)
+
+
+def score_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weeks in which each location's service changed for good."""
+    return levels.level_shifts(location_score_history(spark, tables_dir))
