@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import availability as AV
+from shelfwatch.operators import shapes
 from shelfwatch.operators import timeline as TL
 from shelfwatch.plans.scoring import Scoring
 from shelfwatch.schemas import DAY_MINUTES, DEMAND_TOTAL_HIGH, DEMAND_TOTAL_LOW, HOUR_MINUTES, KEY
@@ -167,6 +168,11 @@ def availability_by_demand_percentile(spark: SparkSession, tables_dir: str) -> D
     return AV.demand_percentiles(sc.timeline().join(with_stock, KEY, "left_semi"))
 
 
+def demand_shape_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location-weeks in six groups by the times at which their customers buy."""
+    return shapes.demand_groups(availability_by_demand_percentile(spark, tables_dir))
+
+
 def curve_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The availability timeline of every scored location-week (intervals of constant availability)."""
     return scoring(spark, tables_dir).timeline()
