@@ -197,8 +197,9 @@ def corrections_impact(spark: SparkSession, tables_dir: str, out_dir: str | None
     merged = run_curve_merge(spark, curves, feed, f"{out_dir}/curves", latest)
     FD.touched_keys(menu, curves, merged, latest).write.mode("overwrite").parquet(f"{out_dir}/touched")
     touched = spark.read.schema("location string, week_start date").parquet(f"{out_dir}/touched")
-    before = scoring.location_week_scores(menu, curves, only=touched).withColumnRenamed("qos", "qos_before")
-    after = scoring.location_week_scores(menu, merged, only=touched).withColumnRenamed("qos", "qos_after")
+    # Only inputs that touched locations name are checked and scored.
+    before = scoring.location_week_scores(*affected_inputs(menu, curves, touched), only=touched).withColumnRenamed("qos", "qos_before")
+    after = scoring.location_week_scores(*affected_inputs(menu, merged, touched), only=touched).withColumnRenamed("qos", "qos_after")
     return before.join(after, KEY, "full").select(*KEY, "qos_before", "qos_after")
 
 

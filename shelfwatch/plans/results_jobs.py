@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import results
+from shelfwatch.operators.menu import ASSIGNMENT_COLUMNS, curves_of_type, menu_assignments
 from shelfwatch.plans import scoring
-from shelfwatch.schemas import KEY, PUBLISHED_SCORES, SCORES
+from shelfwatch.schemas import CONSUMPTION, CURVES, INVENTORY, KEY, PUBLISHED_SCORES, SCORES
 from shelfwatch.session import run_folder
 from shelfwatch.sources import storage, tables
 from shelfwatch.plans import io_jobs
@@ -92,14 +93,35 @@ def weeks_of(curves: DataFrame) -> list:
     return [r.week_start for r in curves.where(F.col("week_start").isNotNull()).select("week_start").distinct().orderBy("week_start").collect()]
 
 
+def stage_by_week(spark: SparkSession, menu: DataFrame, curves: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Menu assignments and curves stored by week at ``path``, unless they are there already.
+
+    An assignment is stored for each week in which one of its ids has a curve, so every use of an id is
+    found in the weeks of its curves.
+    """
+    named = {INVENTORY: "inventory_curve_id", CONSUMPTION: "consumption_profile_curve_id"}
+    dated = curves.where(F.col("week_start").isNotNull())
+    if not storage.committed(spark, f"{path}/menu"):  # written last
+        dated.select(*CURVES.fieldNames()).hint("rebalance", "week_start").write.mode("overwrite").partitionBy("week_start").parquet(f"{path}/curves")
+        weeks = [curves_of_type(dated, kind).select(F.col("curve_id").alias(name), "week_start").distinct() for kind, name in named.items()]
+        assignments = menu_assignments(menu)
+        rows = [assignments.join(ids, name).select(*ASSIGNMENT_COLUMNS, "week_start") for ids, name in zip(weeks, named.values(), strict=True)]
+        both = rows[0].unionByName(rows[1]).distinct()
+        both.hint("rebalance", "week_start").write.mode("overwrite").partitionBy("week_start").parquet(f"{path}/menu")
+    menu_schema = menu.select(*ASSIGNMENT_COLUMNS).schema.add("week_start", "date")
+    return spark.read.schema(menu_schema).parquet(f"{path}/menu"), spark.read.schema(CURVES).parquet(f"{path}/curves")
+
+
 def run_weekly_backfill(spark: SparkSession, menu: DataFrame, curves: DataFrame, out_dir: str, stop_after: int | None = None) -> DataFrame:
     """Score week by week into ``<out_dir>/scores``, committing each week with a marker file.
 
-    A week's scores replace its partition (dynamic partition overwrite), and
-    only then is ``<out_dir>/committed/<week>`` written; a restart skips
-    committed weeks and redoes any other, so no location-week appears twice.
-    ``stop_after`` ends the run after that many weeks, as an interrupted run would.
+    The inputs are stored by week in ``<out_dir>/inputs`` first, so each week reads only its own part; a
+    restart goes on with them.  A week's scores replace its partition (dynamic partition overwrite), and
+    only then is ``<out_dir>/committed/<week>`` written; a restart skips committed weeks and redoes any
+    other, so no location-week appears twice.  ``stop_after`` ends the run after that many weeks, as an
+    interrupted run would.
     """
+    menu, curves = stage_by_week(spark, menu, curves, f"{out_dir}/inputs")
     table = f"{out_dir}/scores"
     done = 0
     for week in weeks_of(curves):
@@ -108,8 +130,8 @@ def run_weekly_backfill(spark: SparkSession, menu: DataFrame, curves: DataFrame,
             continue
         if stop_after is not None and done >= stop_after:
             break
-        week_curves = curves.where(F.col("week_start") == F.lit(week))
-        scores = scoring.location_week_scores(menu, week_curves)
+        week_menu, week_curves = (rows.where(F.col("week_start") == F.lit(week)) for rows in (menu, curves))
+        scores = scoring.location_week_scores(week_menu.drop("week_start"), week_curves)
         scores.select(*SCORES.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "week_start"
         ).parquet(table)

@@ -166,3 +166,18 @@ def test_merge_that_empties_a_week_leaves_no_stale_row(spark, scratch_dir, repai
     result = scores_of(P.run_incremental_rescore(spark, m, c, correction, scratch_dir))
     assert list(result) == ([("A", WEEK)] if repaired else [])
     assert spark.read.parquet(f"{scratch_dir}/quarantine_by_week").count() == (0 if repaired else 1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_corrections_impact_equals_two_full_scores(spark, scale):
+    folder = data_dir(scale)
+    menu_days, old = tables.menu_days(spark, folder), tables.curves(spark, folder)
+    latest = FD.latest_versions(FD.ingest(tables.curve_feed(spark, folder)))
+    new = FD.merge_versions(old, latest)
+    touched = {(r.location, r.week_start) for r in FD.touched_keys(menu_days, old, new, latest).collect()}
+    before, after = (scores_of(location_week_scores(menu_days, state)) for state in (old, new))
+    want = {key: (before.get(key), after.get(key)) for key in touched if key in before or key in after}
+    found = {(r.location, r.week_start): (r.qos_before, r.qos_after) for r in P.corrections_impact(spark, folder).collect()}
+    assert found.keys() == want.keys() and len(want) > 0
+    for key, pair in want.items():
+        assert found[key] == tuple(None if value is None else pytest.approx(value) for value in pair)
