@@ -9,7 +9,8 @@ State is the set of delivered versions, one row per curve id: the latest
 ``loaded_at`` that decoded, its content, and whether two different versions
 share that ``loaded_at`` (a conflict, which leaves the original curve in
 place).  Combining states is associative, so any batching of the feed ends in
-the same state as processing it at once.
+the same state as processing it at once, and a batch stores only the state of
+its own rows.  Now and then all states so far are combined to a whole one.
 """
 
 from __future__ import annotations
@@ -75,23 +76,27 @@ def current_curves(base: DataFrame, state: DataFrame) -> DataFrame:
 class FeedApplier:
     """The ``foreachBatch`` function of the feed stream, with its storage layout under ``out_dir``.
 
-    ``out_dir/state/batch=N``: state after batch N.  ``out_dir/failures/batch=N``:
-    rows of batch N that failed to decode.  With ``menu`` given it also keeps
+    ``out_dir/state/batch=N``: state of batch N's own rows.  ``out_dir/whole/batch=N``:
+    combined state of all batches up to N, stored every ``combine_every`` batches.
+    ``out_dir/failures/batch=N``: rows of batch N that failed to decode.  With ``menu`` given it also keeps
     ``out_dir/scores`` (and its quarantine) current by rescoring the
     location-weeks each batch touches.
     """
 
-    def __init__(self, spark: SparkSession, base_curves: DataFrame, out_dir: str, menu: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, base_curves: DataFrame, out_dir: str, menu: DataFrame | None = None, combine_every: int = 20):
         self.spark = spark
         self.base = base_curves
         self.out = out_dir.rstrip("/")
         self.menu = menu
+        self.combine_every = combine_every
 
     def state_before(self, batch_id: int) -> DataFrame:
-        done = [n for n in storage.numbered_children(self.spark, f"{self.out}/state", "batch=") if n < batch_id]
-        if not done:
+        whole = [n for n in storage.numbered_children(self.spark, f"{self.out}/whole", "batch=") if n < batch_id][-1:]
+        own = [n for n in storage.numbered_children(self.spark, f"{self.out}/state", "batch=") if max(whole, default=-1) < n < batch_id]
+        paths = [f"{self.out}/whole/batch={n}" for n in whole] + [f"{self.out}/state/batch={n}" for n in own]
+        if not paths:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.out}/state/batch={done[-1]}")
+        return combine_states(self.spark.read.schema(STATE_SCHEMA).parquet(*paths))
 
     def latest_state(self) -> DataFrame:
         return self.state_before(1 << 62)
@@ -117,14 +122,16 @@ class FeedApplier:
             "curve_id", "curve_type", F.col("week").alias("week_start"), F.col("xs").alias("x"),
             F.col("ys").alias("y"), "loaded_at",
         )
-        before = self.state_before(batch_id)
-        state_path = f"{self.out}/state/batch={batch_id}"
-        combine_states(before, batch_state(versions)).write.mode("overwrite").parquet(state_path)
+        own_path = f"{self.out}/state/batch={batch_id}"
+        batch_state(versions).write.mode("overwrite").parquet(own_path)
+        if (batch_id + 1) % self.combine_every == 0:
+            # Made from earlier batches and this one, as a replay overwrites the whole state of this batch.
+            whole = combine_states(self.state_before(batch_id), self.spark.read.schema(STATE_SCHEMA).parquet(own_path))
+            whole.write.mode("overwrite").parquet(f"{self.out}/whole/batch={batch_id}")
         if self.menu is None:
             return
-        after = self.spark.read.schema(STATE_SCHEMA).parquet(state_path)
-        curves_before = current_curves(self.base, before)
-        curves_after = current_curves(self.base, after)
+        curves_before = current_curves(self.base, self.state_before(batch_id))
+        curves_after = current_curves(self.base, self.state_before(batch_id + 1))
         touched_path = f"{self.out}/touched/batch={batch_id}"
         FD.touched_keys(self.menu, curves_before, curves_after, versions.select("curve_id").distinct()).write.mode(
             "overwrite"

@@ -131,7 +131,7 @@ def test_stream_in_batches_equals_merge_and_survives_restart(spark, scratch_dir)
     for name in names[:2]:
         os.link(os.path.join(files, name), os.path.join(source, name))
     out = os.path.join(scratch_dir, "stream")
-    applier = S.FeedApplier(spark, curves, out)
+    applier = S.FeedApplier(spark, curves, out, combine_every=2)
     S.start(spark, source, applier, f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
     # The query stopped; the rest of the feed arrives and a new run resumes from the checkpoint.
     for name in names[2:]:
@@ -141,7 +141,16 @@ def test_stream_in_batches_equals_merge_and_survives_restart(spark, scratch_dir)
     # Every file was one batch, none applied twice.
     from shelfwatch.sources import storage
 
-    assert len(storage.numbered_children(spark, f"{out}/state", "batch=")) == len(names)
+    batches = storage.numbered_children(spark, f"{out}/state", "batch=")
+    assert batches == list(range(len(names)))
+    assert storage.numbered_children(spark, f"{out}/whole", "batch=") == batches[1::2]
+    # A batch stores the ids of its own rows only, and may be replayed.
+    for number in batches:
+        rows = spark.read.schema(CURVE_FEED).parquet(f"{source}/{names[number]}")
+        own = {r.curve_id for r in spark.read.parquet(f"{out}/state/batch={number}").collect()}
+        assert own <= {r.curve_id for r in rows.collect()}
+    applier(spark.read.schema(CURVE_FEED).parquet(f"{source}/{names[batches[1]]}"), batches[1])
+    assert spark_rows(S.current_curves(curves, applier.latest_state())) == spark_rows(merged)
 
 
 def test_stream_rescore_equals_full_rescore(spark, scratch_dir):
