@@ -72,17 +72,22 @@ def random_spans(run: str, window: int = 20) -> list[tuple[int, int]]:
     return spans
 
 
+def free_runs(text: str, taken: list[tuple[int, int]]) -> Iterator[re.Match[str]]:
+    """Runs of key-like characters in the parts of a text that the spans ``taken`` leave over."""
+    at = 0
+    for start, end in [*sorted(taken), (len(text), len(text))]:
+        if start > at:
+            yield from _RUN.finditer(text, at, start)
+        at = max(at, end)
+
+
 def secrets_in(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret in a text, sorted; kinds are places in ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    taken = sorted((a, b) for a, _, b in found)
-    at = 0
-    for run in _RUN.finditer(text):
-        while at < len(taken) and taken[at][1] <= run.start():
-            at += 1
-        if at < len(taken) and taken[at][0] < run.end() or ALLOWED_AFTER.search(text, max(0, run.start() - 24), run.start()):
+    for run in free_runs(text, [(a, b) for a, _, b in found]):
+        if ALLOWED_AFTER.search(text, max(0, run.start() - 24), run.start()):
             continue
         parts = [(run.start(), run[0])]
         if ALLOWED.fullmatch(run[0]):
