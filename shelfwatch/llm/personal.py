@@ -209,7 +209,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, as in ``<email>``.
 
     Spans that overlap become one, named for the first.  ``n_chars``, where there is such a column,
-    is counted anew for changed texts.
+    is counted anew for changed texts.  All other columns stay as they are, whatever their names.
     """
 
     def cleaned(spans: Column) -> Column:
@@ -225,7 +225,9 @@ def redact(docs: DataFrame) -> DataFrame:
 
     by_start = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     text = F.when(F.size("spans") > 0, let(by_start, cleaned)).otherwise(F.col("text"))
-    found = find_personal(docs)
-    out = found.withColumn("cleaned", F.struct(text.alias("text"), (F.size("spans") > 0).alias("changed")))
-    columns = [F.col("cleaned.text").alias("text") if c == "text" else F.when(F.col("cleaned.changed"), F.length("cleaned.text")).otherwise(F.col(c)).cast("bigint").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return out.select(columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = find_personal(docs.select("text", row.alias("row")))
+    out = found.select("row", text.alias("text"), (F.size("spans") > 0).alias("changed"))
+    n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars") if "n_chars" in docs.columns else F.lit(0))
+    new = {"text": F.col("text"), "n_chars": n_chars.cast("bigint")}
+    return out.select([new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
