@@ -17,6 +17,7 @@ from shelfwatch.llm.expressions import words
 from shelfwatch.session import ensure_checkpoint_dir
 
 _BUCKETS = 16  # bits
+_PARTS = 64  # of each leaf, so that no task joins all documents of a large one
 
 
 def _weight(level: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
@@ -59,6 +60,11 @@ def leaf_budgets(sizes: DataFrame, levels: Sequence[str], weights: Mapping[str,
     return leaves.join(given, parents).select(*parents, "tokens", "budget")
 
 
+def _in_parts(leaves: DataFrame) -> DataFrame:
+    """Each leaf once for every part of its documents."""
+    return leaves.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+
+
 def mix(
     docs: DataFrame,
     levels: Mapping[str, str],
@@ -85,13 +91,14 @@ def mix(
     budgets = leaf_budgets(sized.groupBy(*names).agg(F.sum("tokens").alias("tokens")), names, weights or {}, budget, max_epochs)
     epochs = F.floor(F.col("budget") / F.col("tokens"))
     plan = budgets.select(*names, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("tokens")).alias("rest")).checkpoint()
+    sized = sized.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(_PARTS)))
     order = F.xxhash64(F.lit(seed), F.col("epochs"), F.col("doc_id"))
-    placed = sized.join(plan, names).withColumn("order", order).withColumn("bucket", F.shiftrightunsigned("order", 64 - _BUCKETS))
+    placed = sized.join(_in_parts(plan), [*names, "part"]).withColumn("order", order).withColumn("bucket", F.shiftrightunsigned("order", 64 - _BUCKETS))
     # Buckets of the order are summed up first, so only documents of one bucket a leaf are sorted.
     sums = placed.groupBy(*names, "bucket").agg(F.sum("tokens").alias("sum"), F.first("rest").alias("rest"))
     before = F.coalesce(F.sum("sum").over(Window.partitionBy(*names).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last = sums.withColumn("before", before).where("before < rest and before + sum >= rest").select(*names, F.col("bucket").alias("last"), "before")
-    placed = placed.join(last, names, "left")
+    placed = placed.join(_in_parts(last), [*names, "part"], "left")
     inside = F.coalesce(F.col("bucket") == F.col("last"), F.lit(False))
     whole = placed.where(~inside).withColumn("taken", F.coalesce(F.col("bucket") < F.col("last"), F.lit(False)))
     earlier = F.coalesce(F.sum("tokens").over(Window.partitionBy(*names).orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -106,5 +113,5 @@ def mixed(docs: DataFrame, levels: Mapping[str, str], **options: object) -> Data
     Rows that repeat an id are all taken as often as the one taken most.
     """
     copies = mix(docs, levels, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
     return docs.join(taken, "doc_id").select(docs.columns)
