@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from shelfwatch.session import ensure_checkpoint_dir
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+#: Suffixes of more than one label under which anyone can register a domain.
+SHARED_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "ne.jp", "or.jp", "co.kr", "com.br", "com.mx", "com.ar", "com.cn", "com.tr", "com.tw", "github.io", "blogspot.com")
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -57,24 +60,42 @@ def _drawn(groups: DataFrame, least: float = 0.01) -> DataFrame:
     return groups.withColumn("a", F.col("bad") + weight * F.col("mean")).withColumn("b", F.col("n") - F.col("bad") + weight * (1 - F.col("mean")))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def domain_parts(host: Column, suffixes: Sequence[str] = SHARED_SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host: the longest of ``suffixes`` that fits, or the last label.
+
+    The domain is the suffix with one more label, or the host itself if it has none.
+    """
+    labels = F.lit(1)
+    for size in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        listed = [suffix for suffix in suffixes if suffix.count(".") + 1 == size]
+        labels = F.when(F.substring_index(host, ".", -size).isin(listed), size).otherwise(labels)
+    parts = F.split(host, r"\.")
+
+    def last(n: Column) -> Column:
+        return F.array_join(F.slice(parts, F.greatest(F.size(parts) - n + 1, F.lit(1)), n), ".")
+
+    return last(labels + 1), last(labels)
+
+
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SHARED_SUFFIXES) -> DataFrame:
     """Beta posterior of the share of bad pages of every host.
 
-    ``outcomes`` has ``host`` and ``bad`` (boolean; null for a page without label).  The registered
-    domain is the last two labels of the host, the suffix the last one.
+    ``outcomes`` has ``host`` and ``bad`` (boolean; null for a page without label).  ``suffixes`` are
+    those of more than one label, such as co.uk.
 
     Returns ``host``, ``n`` and ``bad`` (labelled pages), ``mean`` and ``low``, the bound that the
     share exceeds with a probability of about 95 %.
     """
     ensure_checkpoint_dir(outcomes.sparkSession)
     counts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("bigint")), F.lit(0)).alias("bad"))
-    hosts = counts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)).checkpoint()
+    domain, suffix = domain_parts(F.col("host"), suffixes)
+    hosts = counts.withColumn("domain", domain).withColumn("suffix", suffix).checkpoint()
     every = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     mean = ((every.bad or 0) + 1) / ((every.n or 0) + 2)
     share = (F.col("a") / (F.col("a") + F.col("b"))).alias("mean")
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    suffixes = _drawn(hosts.groupBy("suffix").agg(*sums).withColumn("mean", F.lit(mean))).select("suffix", share)
-    domains = _drawn(hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes, "suffix")).select("domain", share)
+    of_suffix = _drawn(hosts.groupBy("suffix").agg(*sums).withColumn("mean", F.lit(mean))).select("suffix", share)
+    domains = _drawn(hosts.groupBy("domain", "suffix").agg(*sums).join(of_suffix, "suffix")).select("domain", share)
     total = F.col("a") + F.col("b")
     spread = F.sqrt(F.col("a") * F.col("b") / (total * total * (total + 1)))
     return _drawn(hosts.join(domains, "domain")).select("host", "n", "bad", share, (F.col("a") / total - 1.645 * spread).alias("low"))
