@@ -24,3 +24,11 @@ def after_expansion(df) -> str:
 
 def test_stock_events_stay_where_they_are_made(sc):
     assert "Exchange" not in after_expansion(AV.in_stock_counts(sc.scored_stock()))
+
+
+def test_breakpoint_grid_rows_are_neither_sorted_nor_moved(sc):
+    steps = after_expansion(AV.inventory_breakpoint_grid(sc.scored_stock()))
+    assert "Sort" not in steps and "Exchange" not in steps
+    found = {(r.inventory_curve_id, r.x): r.y for r in AV.inventory_breakpoint_grid(sc.scored_stock()).collect()}
+    levels = {1: [0.0, 0.0, 2.0, 2.0, 2.0], 2: [1.0, 1.0, 1.0, 0.0, 0.0]}
+    assert found == {(i, x): y for i in levels for x, y in zip([0, 5, 10, 20, LAST_MINUTE], levels[i])}
