@@ -32,3 +32,8 @@ def test_breakpoint_grid_rows_are_neither_sorted_nor_moved(sc):
     found = {(r.inventory_curve_id, r.x): r.y for r in AV.inventory_breakpoint_grid(sc.scored_stock()).collect()}
     levels = {1: [0.0, 0.0, 2.0, 2.0, 2.0], 2: [1.0, 1.0, 1.0, 0.0, 0.0]}
     assert found == {(i, x): y for i in levels for x, y in zip([0, 5, 10, 20, LAST_MINUTE], levels[i])}
+
+
+def test_steps_of_availability_are_found_once(sc):
+    plan = AV.availability_ratio_minutes(sc.scored_stock(), sc.scored_demand())._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bWindow\b", plan)) == 1
