@@ -37,3 +37,12 @@ def test_breakpoint_grid_rows_are_neither_sorted_nor_moved(sc):
 def test_steps_of_availability_are_found_once(sc):
     plan = AV.availability_ratio_minutes(sc.scored_stock(), sc.scored_demand())._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\bWindow\b", plan)) == 1
+
+
+def test_dense_score_gathers_no_minutes(sc, monkeypatch, spark):
+    monkeypatch.setattr(P, "scoring", lambda *_: sc)
+    scores = P.score_from_minute_tables(spark, "")
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*\bx#", after_expansion(scores))
+    found = {(r.location, r.week_start): r.qos for r in scores.collect()}
+    expected = {(r.location, r.week_start): r.qos for r in sc.scores().collect()}
+    assert set(found) == {("A", WEEK), ("B", WEEK)} and found == pytest.approx(expected, abs=1e-12)
