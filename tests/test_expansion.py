@@ -46,3 +46,8 @@ def test_dense_score_gathers_no_minutes(sc, monkeypatch, spark):
     found = {(r.location, r.week_start): r.qos for r in scores.collect()}
     expected = {(r.location, r.week_start): r.qos for r in sc.scores().collect()}
     assert set(found) == {("A", WEEK), ("B", WEEK)} and found == pytest.approx(expected, abs=1e-12)
+
+
+def test_minute_grid_spreads_curves_first(spark):
+    demand = spark.createDataFrame([("A", 100, WEEK)], "location string, consumption_profile_curve_id bigint, week_start date")
+    assert "Exchange hashpartitioning(location" in AV.minute_grid(demand)._jdf.queryExecution().executedPlan().toString()
