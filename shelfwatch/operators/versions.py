@@ -67,7 +67,7 @@ def score_versions(menu: DataFrame, curves: DataFrame, versions: DataFrame, tole
     reused = menu_assignments(menu).groupBy("inventory_curve_id").count().where("count > 1").select("inventory_curve_id", F.lit(True).alias("misused"))
     shared = location_profiles(menu).groupBy("consumption_profile_curve_id").count().where("count > 1").select("consumption_profile_curve_id", F.lit(True).alias("misused"))
     stock = TL.keyed(attach_inventory_curves(menu, spans, "x", "y", *SPAN)).join(reused, "inventory_curve_id", "left")
-    stock = stock.select(*KEY, *SPAN, "product", F.col("inventory_curve_id").alias("id"), "x", A.clean_knots("x", "y").alias("knots"), (F.coalesce("misused", F.lit(False)) | _damaged(False)).alias("bad"))
+    stock = stock.select(*KEY, *SPAN, "product", F.col("inventory_curve_id").alias("id"), "x", A.clean_knots("x", "y").alias("knots"), (F.coalesce("misused", F.lit(False)) | _damaged(False)).alias("bad")).withColumn("turns", A.stock_turns("knots")).drop("knots")
     demand = TL.keyed(attach_consumption_curves(menu, spans, "x", "y", *SPAN)).join(shared, "consumption_profile_curve_id", "left")
     demand = demand.select(*KEY, *SPAN, F.col("consumption_profile_curve_id").alias("id"), A.clean_knots("x", "y").alias("knots"), (F.coalesce("misused", F.lit(False)) | _damaged(True)).alias("bad"))
 
@@ -82,7 +82,7 @@ def score_versions(menu: DataFrame, curves: DataFrame, versions: DataFrame, tole
     per_id = seen.groupBy(*key, "demand", "id").agg(F.max("bad").alias("bad"), F.count("*").alias("rows"))
     valid = per_id.groupBy(*key).agg(F.count_if("demand").alias("demands"), F.max(F.col("bad") | (F.col("rows") > 1)).alias("bad"))
     valid = valid.where("demands = 1 and not bad").select(*key)
-    timeline = TL.timeline(stock.join(valid, key, "left_semi"), demand.join(valid, key, "left_semi"), valid, key=key)
+    timeline = TL.timeline(stock, demand, valid, key=key)
     scores = TL.score(timeline, valid, key)
 
     # Neighbouring times with the same score are one span; a time without a score ends it.

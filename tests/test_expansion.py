@@ -6,7 +6,10 @@ import pytest
 
 from builders import WEEK, curves, flat_demand, menu, stock
 from shelfwatch.operators import availability as AV
+from shelfwatch.operators import timeline as TL
+from shelfwatch.operators import variants as V
 from shelfwatch.plans import availability as P
+from shelfwatch.plans import sales
 from shelfwatch.plans.scoring import Scoring
 from shelfwatch.schemas import LAST_MINUTE
 
@@ -51,3 +54,9 @@ def test_dense_score_gathers_no_minutes(sc, monkeypatch, spark):
 def test_minute_grid_spreads_curves_first(spark):
     demand = spark.createDataFrame([("A", 100, WEEK)], "location string, consumption_profile_curve_id bigint, week_start date")
     assert "Exchange hashpartitioning(location" in AV.minute_grid(demand)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_purchases_are_counted_in_the_timeline(sc, monkeypatch, spark):
+    monkeypatch.setattr(sales, "scoring", lambda *_: sc)
+    plan = sales.demand_profile_audit(spark, "")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("Generate inline", plan)) == 1
