@@ -60,3 +60,7 @@ def test_purchases_are_counted_in_the_timeline(sc, monkeypatch, spark):
     monkeypatch.setattr(sales, "scoring", lambda *_: sc)
     plan = sales.demand_profile_audit(spark, "")._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall("Generate inline", plan)) == 1
+
+
+def test_timeline_moves_curves_but_no_changes_of_stock(sc):
+    assert "Exchange" not in after_expansion(sc.timeline())
