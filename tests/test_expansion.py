@@ -64,3 +64,7 @@ def test_purchases_are_counted_in_the_timeline(sc, monkeypatch, spark):
 
 def test_timeline_moves_curves_but_no_changes_of_stock(sc):
     assert "Exchange" not in after_expansion(sc.timeline())
+
+
+def test_steps_of_availability_are_made_in_the_given_number_of_parts(sc):
+    assert "REPARTITION_BY_NUM" in AV.availability_breakpoints(sc.scored_stock())._jdf.queryExecution().executedPlan().toString()
