@@ -68,3 +68,8 @@ def test_timeline_moves_curves_but_no_changes_of_stock(sc):
 
 def test_steps_of_availability_are_made_in_the_given_number_of_parts(sc):
     assert "REPARTITION_BY_NUM" in AV.availability_breakpoints(sc.scored_stock())._jdf.queryExecution().executedPlan().toString()
+
+
+def test_percentiles_are_found_where_demand_is(sc):
+    per_week = AV.demand_percentiles(sc.timeline()).groupBy("location", "week_start").count()
+    assert "Exchange" not in after_expansion(per_week)
