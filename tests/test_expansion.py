@@ -73,3 +73,9 @@ def test_steps_of_availability_are_made_in_the_given_number_of_parts(sc):
 def test_percentiles_are_found_where_demand_is(sc):
     per_week = AV.demand_percentiles(sc.timeline()).groupBy("location", "week_start").count()
     assert "Exchange" not in after_expansion(per_week)
+
+
+def test_weighted_timeline_moves_no_changes_of_stock(sc, spark):
+    weights = spark.createDataFrame([(WEEK, "p", 2.0)], "week_start date, product string, weight double")
+    weighted = TL.timeline(V.with_weights(sc.stock, weights), sc.demand, sc.keys, weight="weight")
+    assert "Exchange" not in after_expansion(weighted)
