@@ -79,3 +79,11 @@ def test_weighted_timeline_moves_no_changes_of_stock(sc, spark):
     weights = spark.createDataFrame([(WEEK, "p", 2.0)], "week_start date, product string, weight double")
     weighted = TL.timeline(V.with_weights(sc.stock, weights), sc.demand, sc.keys, weight="weight")
     assert "Exchange" not in after_expansion(weighted)
+
+
+def test_timeline_by_category_moves_no_changes_of_stock(sc, spark):
+    stock = V.with_categories(sc.stock, spark.createDataFrame([("p", "hot")], "product string, category string"))
+    key = ["location", "week_start", "category"]
+    keys = stock.select(*key).distinct()
+    demand = sc.demand.join(keys, key[:2])
+    assert "Exchange" not in after_expansion(TL.timeline(stock, demand, keys, key=key))
