@@ -15,7 +15,7 @@ from shelfwatch.operators import checks
 from shelfwatch.operators import feed as FD
 from shelfwatch.operators import versions
 from shelfwatch.plans import scoring
-from shelfwatch.schemas import CURVES, KEY, QUARANTINE, SCORES
+from shelfwatch.schemas import CURVES, KEY, MENU_DAYS, QUARANTINE, SCORES
 from shelfwatch.session import run_folder
 from shelfwatch.sources import tables
 
@@ -116,11 +116,12 @@ def replace_keys(
         nothing.write.mode("overwrite").parquet(f"{path}/week_start={row.week_start}")
 
 
-def affected_inputs(menu: DataFrame, curves: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The menu rows and curves that decide the checks and scores of ``touched`` location-weeks.
+def affected_menu(menu: DataFrame, touched: DataFrame, path: str) -> DataFrame:
+    """The menu rows that decide the checks and scores of ``touched`` location-weeks, stored at ``path``.
 
-    These are all curves that the touched locations name, and every menu row
-    that names one of them: some checks look for other uses of an id.
+    These are every menu row that names a curve of a touched location: some checks look for other uses of
+    an id.  Curves meet these rows by their id, so the curve table needs no filter of its own, for which
+    all knots would be moved.
     """
     own = menu.join(touched.select("location").distinct(), "location", "left_semi")
     ids = own.select(F.explode(F.array("inventory_curve_id", "consumption_profile_curve_id")).alias("curve_id"))
@@ -128,7 +129,8 @@ def affected_inputs(menu: DataFrame, curves: DataFrame, touched: DataFrame) -> t
     stock = ids.withColumnRenamed("curve_id", "inventory_curve_id").withColumn("of_stock", F.lit(True))
     demand = ids.withColumnRenamed("curve_id", "consumption_profile_curve_id").withColumn("of_demand", F.lit(True))
     marked = menu.join(stock, "inventory_curve_id", "left").join(demand, "consumption_profile_curve_id", "left")
-    return marked.where("of_stock or of_demand").select(menu.columns), curves.join(ids, "curve_id", "left_semi").select(curves.columns)
+    marked.where("of_stock or of_demand").select(menu.columns).write.mode("overwrite").parquet(path)
+    return menu.sparkSession.read.schema(MENU_DAYS).parquet(path)
 
 
 def rescore_touched(
@@ -136,11 +138,11 @@ def rescore_touched(
 ) -> None:
     """Rescore ``touched`` on ``merged`` curves and replace their rows in scores and quarantine.
 
-    Checks and scores read only the curves that the touched locations name and
-    the menu rows that name these.  The checks' result is staged and read back
-    for both replacements.
+    Checks and scores read only the menu rows that name curves of touched
+    locations.  The checks' result is staged and read back for both
+    replacements.  ``merged`` is read several times and should be stored.
     """
-    menu, merged = affected_inputs(menu, merged, touched)
+    menu = affected_menu(menu, touched, f"{out_dir}/staging/{step}/menu")
     staged = f"{out_dir}/staging/{step}/checks"
     checks.quarantine_report(menu, merged).select(*QUARANTINE.fieldNames()).write.mode("overwrite").parquet(staged)
     quarantine = spark.read.schema(QUARANTINE).parquet(staged)
@@ -197,9 +199,9 @@ def corrections_impact(spark: SparkSession, tables_dir: str, out_dir: str | None
     merged = run_curve_merge(spark, curves, feed, f"{out_dir}/curves", latest)
     FD.touched_keys(menu, curves, merged, latest).write.mode("overwrite").parquet(f"{out_dir}/touched")
     touched = spark.read.schema("location string, week_start date").parquet(f"{out_dir}/touched")
-    # Only inputs that touched locations name are checked and scored.
-    before = scoring.location_week_scores(*affected_inputs(menu, curves, touched), only=touched).withColumnRenamed("qos", "qos_before")
-    after = scoring.location_week_scores(*affected_inputs(menu, merged, touched), only=touched).withColumnRenamed("qos", "qos_after")
+    menu = affected_menu(menu, touched, f"{out_dir}/menu")
+    before = scoring.location_week_scores(menu, curves, only=touched).withColumnRenamed("qos", "qos_before")
+    after = scoring.location_week_scores(menu, merged, only=touched).withColumnRenamed("qos", "qos_after")
     return before.join(after, KEY, "full").select(*KEY, "qos_before", "qos_after")
 
 

@@ -190,3 +190,10 @@ def test_corrections_impact_equals_two_full_scores(spark, scale):
     assert found.keys() == want.keys() and len(want) > 0
     for key, pair in want.items():
         assert found[key] == tuple(None if value is None else pytest.approx(value) for value in pair)
+
+
+def test_menu_rows_that_decide_a_touched_location(spark, scratch_dir):
+    """B names a stock curve of A, which the checks must see; C has nothing in common with A."""
+    m = menu(spark, [("A", "p", 1, 100), ("B", "q", 1, 200), ("C", "r", 3, 300)])
+    touched = spark.createDataFrame([("A", WEEK)], "location string, week_start date")
+    assert {r.location for r in P.affected_menu(m, touched, f"{scratch_dir}/menu").collect()} == {"A", "B"}
