@@ -197,3 +197,12 @@ def test_menu_rows_that_decide_a_touched_location(spark, scratch_dir):
     m = menu(spark, [("A", "p", 1, 100), ("B", "q", 1, 200), ("C", "r", 3, 300)])
     touched = spark.createDataFrame([("A", WEEK)], "location string, week_start date")
     assert {r.location for r in P.affected_menu(m, touched, f"{scratch_dir}/menu").collect()} == {"A", "B"}
+
+
+def test_rescoring_stores_the_menu_rows_it_needs_once(spark, scratch_dir):
+    m = menu(spark, [("A", "p", 1, 100), ("C", "r", 3, 300)])
+    c = curves(spark, [stock(1, {0: 1}), stock(3, {0: 1}), flat_demand(100), flat_demand(300)])
+    correction = feed_rows(spark, [(1, "inventory", "03.03.2025", "[0, 10079]", "[0, 0]", T1)])
+    found = scores_of(P.run_incremental_rescore(spark, m, c, correction, scratch_dir))
+    assert found == pytest.approx({("A", WEEK): 0.0, ("C", WEEK): 1.0})
+    assert [r.location for r in spark.read.parquet(f"{scratch_dir}/staging/merge/menu").collect()] == ["A"]
