@@ -23,7 +23,7 @@ from shelfwatch.operators import checks
 from shelfwatch.operators import feed as FD
 from shelfwatch.plans import feed as feed_jobs
 from shelfwatch.plans import scoring
-from shelfwatch.schemas import CURVE_FEED, CURVES
+from shelfwatch.schemas import CURVE_FEED, CURVES, QUARANTINE
 from shelfwatch.sources import storage
 
 STATE_SCHEMA = (
@@ -107,6 +107,7 @@ class FeedApplier:
             return
         quarantine = checks.quarantine_report(self.menu, self.base)
         quarantine.write.mode("overwrite").partitionBy("week_start").parquet(f"{self.out}/quarantine_by_week")
+        quarantine = self.spark.read.schema(QUARANTINE).parquet(f"{self.out}/quarantine_by_week")
         scoring.write_scores(
             scoring.location_week_scores(self.menu, self.base, quarantine), f"{self.out}/scores"
         )
@@ -137,7 +138,11 @@ class FeedApplier:
             "overwrite"
         ).parquet(touched_path)
         touched = self.spark.read.schema("location string, week_start date").parquet(touched_path)
-        feed_jobs.rescore_touched(self.spark, self.menu, curves_after, touched, self.out, f"batch={batch_id}")
+        # Stored once, as checks and scores would each apply all deliveries to the starting curves again.
+        curves_path = f"{self.out}/staging/batch={batch_id}/curves"
+        feed_jobs.write_curves(curves_after, curves_path)
+        stored = self.spark.read.schema(CURVES).parquet(curves_path)
+        feed_jobs.rescore_touched(self.spark, self.menu, stored, touched, self.out, f"batch={batch_id}")
 
 
 def start(

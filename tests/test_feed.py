@@ -206,3 +206,14 @@ def test_rescoring_stores_the_menu_rows_it_needs_once(spark, scratch_dir):
     found = scores_of(P.run_incremental_rescore(spark, m, c, correction, scratch_dir))
     assert found == pytest.approx({("A", WEEK): 0.0, ("C", WEEK): 1.0})
     assert [r.location for r in spark.read.parquet(f"{scratch_dir}/staging/merge/menu").collect()] == ["A"]
+
+
+def test_a_batch_stores_the_current_curves_before_rescoring(spark, scratch_dir):
+    m = menu(spark, [("A", "p", 1, 100)])
+    c = curves(spark, [stock(1, {0: 1}), flat_demand(100)])
+    applier = S.FeedApplier(spark, c, scratch_dir, m)
+    applier.start_scores()
+    applier(feed_rows(spark, [(1, "inventory", "03.03.2025", "[0, 10079]", "[0, 0]", T1)]), 0)
+    stored = {r.curve_id: r.y for r in spark.read.parquet(f"{scratch_dir}/staging/batch=0/curves").collect()}
+    assert set(stored) == {1, 100} and stored[1] == [0.0, 0.0]
+    assert scores_of(spark.read.parquet(f"{scratch_dir}/scores")) == {("A", WEEK): 0.0}
