@@ -58,6 +58,13 @@ def test_forms_are_exclusive(spark):
     assert [(r.b, r.k) for r in rows] == [(None, [1, 2]), ([1, 2], None)]
 
 
+def test_list_text_is_split_once(spark):
+    df = spark.createDataFrame([("[0, 5]",)], "t string").repartition(1)
+    for column in (L.decode_minutes(F.col("t"), allow_missing=True), L.decode_values(F.col("t")), L.decode_values(F.col("t"), keep_nan=True)):
+        plan = df.select(column.alias("v"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
+
+
 def test_week_text(spark):
     df = spark.createDataFrame([("03.03.2025",), ("31.02.2025",), ("3.3.2025",), ("2025-03-03",)], "t string")
     assert [r.w for r in df.select(L.decode_week(F.col("t")).alias("w")).collect()] == [dt.date(2025, 3, 3), None, None, None]
