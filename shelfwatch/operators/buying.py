@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +112,13 @@ def _knots(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.column_stack([x, y]).astype(float)
 
 
+def _lists(curves: pa.Table) -> list[np.ndarray]:
+    """The knots of each row of a table whose columns x and y are lists."""
+    x, y = (curves[name].combine_chunks() for name in "xy")
+    ends = np.cumsum(x.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return np.split(_knots(x.flatten().to_numpy(), y.flatten().to_numpy()), ends[:-1])
+
+
 def substitutions(stock: DataFrame, demand: DataFrame) -> DataFrame:
     """How much more of a product ``bought`` is sold while another product ``missing`` is out of stock.
 
@@ -119,27 +127,31 @@ def substitutions(stock: DataFrame, demand: DataFrame) -> DataFrame:
     the ratio of ``units`` to them, null if fewer than 1 was expected.  Products of null are left out.
     """
 
-    def pairs(curves: pd.DataFrame, profile: pd.DataFrame) -> pd.DataFrame:
-        names, found = [], []
-        for name, group in curves.groupby("product"):
-            names.append(name)
-            found.append(minutes_of(map(_knots, group["x"], group["y"])))
-        if not names or profile.empty:
-            return pd.DataFrame({"missing": [], "bought": [], "units": [], "expected": []}, dtype=object)
-        wanted = np.interp(np.arange(WEEK_MINUTES), profile["x"].iloc[0], profile["y"].iloc[0])
+    result = pa.schema([("missing", pa.string()), ("bought", pa.string()), ("units", pa.float64()), ("expected", pa.float64())])
+
+    def pairs(curves: pa.Table, profile: pa.Table) -> pa.Table:
+        if not curves.num_rows or not profile.num_rows:
+            return result.empty_table()
+        products = curves["product"].combine_chunks().dictionary_encode()
+        knots, number = _lists(curves), products.indices.to_numpy()
+        found = [minutes_of(knots[row] for row in np.flatnonzero(number == i)) for i in range(len(products.dictionary))]
+        x, y = _lists(profile)[0].T
+        wanted = np.interp(np.arange(WEEK_MINUTES), x, y)
         stocked = np.array([minutes for minutes, _, _ in found])
-        whole = stocked @ wanted
-        part = (~stocked * wanted) @ stocked.T.astype(float)
+        # Demand is summed over the stretches in which no product enters or leaves stock.
+        starts = np.flatnonzero(np.append(True, (stocked[:, 1:] != stocked[:, :-1]).any(axis=0)))
+        amounts, held = np.add.reduceat(wanted, starts), stocked[:, starts].astype(float)
+        whole = held @ amounts
+        part = ((1 - held) * amounts) @ held.T
         taken = np.column_stack([~stocked[:, minutes] @ units for _, minutes, units in found])
         total = np.array([units.sum() for _, _, units in found])
-        missing, bought = np.nonzero(~np.eye(len(names), dtype=bool) & (whole > 0))
+        missing, bought = np.nonzero(~np.eye(len(found), dtype=bool) & (whole > 0))
         expected = total[bought] * part[missing, bought] / whole[bought]
-        names = np.array(names, dtype=object)
-        out = pd.DataFrame({"missing": names[missing], "bought": names[bought], "units": taken[missing, bought], "expected": expected})
-        return out.astype({"missing": object, "bought": object})  # other text types can't be handed over without rows
+        names = [products.dictionary.take(pa.array(side)) for side in (missing, bought)]
+        return pa.Table.from_arrays([*names, pa.array(taken[missing, bought]), pa.array(expected)], schema=result)
 
     week = _flat(stock.where("product is not null"), "product").groupBy(*KEY).cogroup(_flat(demand).groupBy(*KEY))
-    found = week.applyInPandas(pairs, "missing string, bought string, units double, expected double")
+    found = week.applyInArrow(pairs, "missing string, bought string, units double, expected double")
     sums = found.groupBy("missing", "bought").agg(F.count("*").alias("weeks"), F.sum("units").alias("units"), F.sum("expected").alias("sum"))
     lift = F.when(F.col("sum") >= 1, F.col("units") / F.col("sum"))
     return sums.select("missing", "bought", "weeks", "units", F.round("sum", 6).alias("expected"), lift.alias("lift"))

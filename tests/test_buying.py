@@ -73,6 +73,11 @@ def test_substitutions_equal_counting_minutes(scored):
         assert row.lift is None if expected < 1 else row.lift == pytest.approx(units / expected)
 
 
+def test_curves_of_a_week_are_not_turned_into_pandas_rows(scored):
+    plan = buying.substitutions(scored.scored_stock(), scored.scored_demand())._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan
+
+
 def test_latent_demand(scored):
     found = {}
     for row in buying.latent_demand(scored.scored_stock(), scored.keys).collect():
