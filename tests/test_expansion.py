@@ -70,6 +70,15 @@ def test_steps_of_availability_are_made_in_the_given_number_of_parts(sc):
     assert "REPARTITION_BY_NUM" in AV.availability_breakpoints(sc.scored_stock())._jdf.queryExecution().executedPlan().toString()
 
 
+def test_curves_keep_the_given_number_of_parts_without_broadcast(sc, spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert [df.rdd.getNumPartitions() for df in (sc.timeline(), sc.scored_stock(), sc.scored_demand())] == [8, 8, 8]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_percentiles_are_found_where_demand_is(sc):
     per_week = AV.demand_percentiles(sc.timeline()).groupBy("location", "week_start").count()
     assert "Exchange" not in after_expansion(per_week)
