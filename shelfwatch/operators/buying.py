@@ -112,11 +112,31 @@ def _knots(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.column_stack([x, y]).astype(float)
 
 
-def _lists(curves: pa.Table) -> list[np.ndarray]:
-    """The knots of each row of a table whose columns x and y are lists."""
+def _all_knots(curves: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minutes and levels of all rows of a table whose columns x and y are lists, and the place after each row's last knot."""
     x, y = (curves[name].combine_chunks() for name in "xy")
     ends = np.cumsum(x.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    return np.split(_knots(x.flatten().to_numpy(), y.flatten().to_numpy()), ends[:-1])
+    return x.flatten().to_numpy(), y.flatten().to_numpy(), ends
+
+
+def units_meanwhile(product: np.ndarray, first: np.ndarray, x: np.ndarray, y: np.ndarray, wanted: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """For ``count`` products of one week: which ones (missing, bought) can be compared, and the units and expected units of each.
+
+    The curves are given knot by knot: the number of the product, whether a curve begins there, minute and
+    level.  ``wanted`` is the demand of each minute.  It is summed over the stretches in which no curve
+    enters or leaves stock.
+    """
+    before = np.where(first, 0.0, np.roll(y, 1))
+    turn = (y >= 1).astype(float) - (before >= 1)
+    starts = np.unique(np.append(0, x[turn != 0]))
+    place = np.searchsorted(starts, x, side="right") - 1
+    curves, sold = np.zeros((2, count, len(starts)))
+    np.add.at(curves, (product, place), turn)
+    np.add.at(sold, (product, place), np.where(first, 0.0, np.maximum(before - y, 0.0)))
+    held, amounts = (curves.cumsum(axis=1) > 0).astype(float), np.add.reduceat(wanted, starts)
+    whole, part, taken = held @ amounts, ((1 - held) * amounts) @ held.T, (1 - held) @ sold.T
+    missing, bought = np.nonzero(~np.eye(count, dtype=bool) & (whole > 0))
+    return missing, bought, taken[missing, bought], sold.sum(axis=1)[bought] * part[missing, bought] / whole[bought]
 
 
 def substitutions(stock: DataFrame, demand: DataFrame) -> DataFrame:
@@ -125,33 +145,46 @@ def substitutions(stock: DataFrame, demand: DataFrame) -> DataFrame:
     ``expected`` are the units that would be bought in that time if customers bought ``bought`` at the
     same rate, per demand that meets it in stock, whether ``missing`` is in stock or not.  ``lift`` is
     the ratio of ``units`` to them, null if fewer than 1 was expected.  Products of null are left out.
+
+    Handing over a group takes longer than the work on one week, so a location's weeks of a quarter go together.
     """
 
     result = pa.schema([("missing", pa.string()), ("bought", pa.string()), ("units", pa.float64()), ("expected", pa.float64())])
 
-    def pairs(curves: pa.Table, profile: pa.Table) -> pa.Table:
-        if not curves.num_rows or not profile.num_rows:
+    def pairs(curves: pa.Table, profiles: pa.Table) -> pa.Table:
+        if not curves.num_rows or not profiles.num_rows:
+            return result.empty_table()
+        curves = curves.take(pa.array(np.argsort(_days(curves), kind="stable")))
+        products, days = curves["product"].combine_chunks().dictionary_encode(), _days(curves)
+        number, (x, y, ends) = products.indices.to_numpy(), _all_knots(curves)
+        begins = np.append(0, ends[:-1])
+        row = np.repeat(np.arange(len(ends)), ends - begins)
+        first = np.append(True, row[1:] != row[:-1])[: len(row)]
+        demand_x, demand_y, demand_ends = _all_knots(profiles)
+        found = []
+        for day, i in zip(*np.unique(_days(profiles), return_index=True)):
+            low, high = np.searchsorted(days, [day, day + 1])
+            if low == high:
+                continue
+            own, product = np.unique(number[low:high], return_inverse=True)
+            knots, points = slice(begins[low], ends[high - 1]), slice(demand_ends[i - 1] if i else 0, demand_ends[i])
+            wanted = np.interp(np.arange(WEEK_MINUTES), demand_x[points], demand_y[points])
+            missing, bought, *units = units_meanwhile(product[row[knots] - low], first[knots], x[knots], y[knots], wanted, len(own))
+            found.append((own[missing], own[bought], *units))
+        if not found:
             return result.empty_table()
-        products = curves["product"].combine_chunks().dictionary_encode()
-        knots, number = _lists(curves), products.indices.to_numpy()
-        found = [minutes_of(knots[row] for row in np.flatnonzero(number == i)) for i in range(len(products.dictionary))]
-        x, y = _lists(profile)[0].T
-        wanted = np.interp(np.arange(WEEK_MINUTES), x, y)
-        stocked = np.array([minutes for minutes, _, _ in found])
-        # Demand is summed over the stretches in which no product enters or leaves stock.
-        starts = np.flatnonzero(np.append(True, (stocked[:, 1:] != stocked[:, :-1]).any(axis=0)))
-        amounts, held = np.add.reduceat(wanted, starts), stocked[:, starts].astype(float)
-        whole = held @ amounts
-        part = ((1 - held) * amounts) @ held.T
-        taken = np.column_stack([~stocked[:, minutes] @ units for _, minutes, units in found])
-        total = np.array([units.sum() for _, _, units in found])
-        missing, bought = np.nonzero(~np.eye(len(found), dtype=bool) & (whole > 0))
-        expected = total[bought] * part[missing, bought] / whole[bought]
+        missing, bought, units, expected = map(np.concatenate, zip(*found))
         names = [products.dictionary.take(pa.array(side)) for side in (missing, bought)]
-        return pa.Table.from_arrays([*names, pa.array(taken[missing, bought]), pa.array(expected)], schema=result)
+        return pa.Table.from_arrays([*names, pa.array(units), pa.array(expected)], schema=result)
 
-    week = _flat(stock.where("product is not null"), "product").groupBy(*KEY).cogroup(_flat(demand).groupBy(*KEY))
-    found = week.applyInArrow(pairs, "missing string, bought string, units double, expected double")
+    quarter = F.trunc("week_start", "quarter")
+    weeks = [_flat(curves, *more).withColumn("quarter", quarter).groupBy("location", "quarter") for curves, more in ((stock.where("product is not null"), ["product"]), (demand, []))]
+    found = weeks[0].cogroup(weeks[1]).applyInArrow(pairs, "missing string, bought string, units double, expected double")
     sums = found.groupBy("missing", "bought").agg(F.count("*").alias("weeks"), F.sum("units").alias("units"), F.sum("expected").alias("sum"))
     lift = F.when(F.col("sum") >= 1, F.col("units") / F.col("sum"))
     return sums.select("missing", "bought", "weeks", "units", F.round("sum", 6).alias("expected"), lift.alias("lift"))
+
+
+def _days(curves: pa.Table) -> np.ndarray:
+    """The first day of each row's week as a number."""
+    return curves["week_start"].cast(pa.int32()).to_numpy()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
@@ -78,6 +79,11 @@ def test_curves_of_a_week_are_not_turned_into_pandas_rows(scored):
     assert "FlatMapCoGroupsInArrow" in plan
 
 
+def test_weeks_of_a_quarter_are_handed_over_together(scored):
+    plan = buying.substitutions(scored.scored_stock(), scored.scored_demand())._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"FlatMapCoGroupsInArrow \[location#\d+, quarter#\d+\]", plan)
+
+
 def test_latent_demand(scored):
     found = {}
     for row in buying.latent_demand(scored.scored_stock(), scored.keys).collect():
